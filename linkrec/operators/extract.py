@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from linkrec.functions import java_trim, local_timestamp, strict_int, strict_long, strip_one
 from linkrec.operators import markup
 from linkrec.operators.tables import normalize_tag_array
+from linkrec.session import ship_package
 
 # Text the site puts in place of a comment its author deleted.
 DELETION_NOTICE = "Komentarz usunięty przez autora"
@@ -161,6 +162,7 @@ def _arrow_schema(schema: T.StructType) -> pa.Schema:
 
 def listing_items(pages: DataFrame, sel: Selectors = SELECTORS) -> DataFrame:
     """Raw strings of every ``li.iC`` item of the listing pages, in page order."""
+    ship_package(pages.sparkSession)
     src = pages.filter(F.col("kind") == "listing").select("url", "fetch_seq", "is_on_main", "body")
     return src.mapInArrow(_listing_pass(sel), _LISTING_RAW)
 
@@ -319,6 +321,7 @@ def _comment_pass(sel: Selectors):
 
 def comment_occurrences(pages: DataFrame, sel: Selectors = SELECTORS) -> DataFrame:
     """Raw strings of every comment occurrence on the post pages."""
+    ship_package(pages.sparkSession)
     src = pages.filter(F.col("kind") == "comments").select("url", "fetch_seq", "post_id", "body")
     return src.mapInArrow(_comment_pass(sel), _COMMENT_RAW)
 

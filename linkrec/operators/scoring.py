@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkrec.session import ship_package
+
 # Largest item-factor slice shipped to executors in one broadcast.
 BROADCAST_BYTES = 64 << 20
 # Users scored per matrix product inside a task, bounding task memory.
@@ -76,6 +78,7 @@ def _exact_scores(users: np.ndarray, items: np.ndarray) -> np.ndarray:
 def _top_k_by_numpy(user_rows: DataFrame, items: tuple[np.ndarray, np.ndarray], k: int, spark) -> DataFrame:
     """Per user, the k best items of one broadcast item slice, with positions."""
     ids, matrix = items
+    ship_package(spark)
     shipped = spark.sparkContext.broadcast((ids, matrix))
     chunk = max(1, min(USER_CHUNK, (1 << 24) // max(len(ids), 1)))
     out = T.StructType(
