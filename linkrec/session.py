@@ -37,28 +37,15 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "work", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-_SHIPPED: set[str] = set()
-
-
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in executor Python workers (once per application).
+    """Make this package's task code available in executor Python workers.
 
     Python work that runs in tasks (page parsing, batched scoring) refers to
-    functions of this package, so the package is zipped and added to the
-    application's Python path.
+    functions of this package; they are serialised by value with the task,
+    so executors need no copy of the package installed.
     """
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    import zipfile
+    import pyspark.cloudpickle as cloudpickle
+
+    import linkrec
 
-    package_root = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="linkrec-py-"), "linkrec.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_root):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_root)))
-    spark.sparkContext.addPyFile(target)
-    _SHIPPED.add(app)
+    cloudpickle.register_pickle_by_value(linkrec)
