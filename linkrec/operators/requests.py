@@ -29,8 +29,10 @@ class SiteProfile:
 
 
 DEFAULT_SITE = SiteProfile()
-_NULL_LONG = F.lit(None).cast("long")
-_NULL_BOOL = F.lit(None).cast("boolean")
+
+
+def _null(type_name: str):
+    return F.lit(None).cast(type_name)
 
 
 def listing_requests(spark: SparkSession, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
@@ -40,9 +42,9 @@ def listing_requests(spark: SparkSession, site: SiteProfile = DEFAULT_SITE) -> D
         return spark.range(1, pages + 1).select(
             F.lit("listing").alias("kind"),
             F.format_string(site.base_url + template, F.col("id")).alias("url"),
-            _NULL_LONG.alias("post_id"),
+            _null("long").alias("post_id"),
             F.lit(on_main).alias("is_on_main"),
-            _NULL_BOOL.alias("is_up"),
+            _null("boolean").alias("is_up"),
         )
 
     return feed(site.main_listing, site.main_pages, True).unionByName(
@@ -56,8 +58,8 @@ def comment_requests(posts: DataFrame) -> DataFrame:
         F.lit("comments").alias("kind"),
         normalize_url(F.col("url")).alias("url"),
         F.col("post_id").cast("long").alias("post_id"),
-        _NULL_BOOL.alias("is_on_main"),
-        _NULL_BOOL.alias("is_up"),
+        _null("boolean").alias("is_on_main"),
+        _null("boolean").alias("is_up"),
     )
 
 
@@ -69,7 +71,7 @@ def voter_requests(post_ids: DataFrame, site: SiteProfile = DEFAULT_SITE) -> Dat
         F.struct(F.format_string(site.base_url + site.down_voters, F.col("post_id")).alias("url"), F.lit(False).alias("is_up")),
     )
     return ids.select("post_id", F.inline(both)).select(
-        F.lit("voters").alias("kind"), "url", "post_id", _NULL_BOOL.alias("is_on_main"), "is_up"
+        F.lit("voters").alias("kind"), "url", "post_id", _null("boolean").alias("is_on_main"), "is_up"
     )
 
 
