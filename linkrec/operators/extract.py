@@ -67,6 +67,27 @@ def _reason(*checks: tuple[Column, str]) -> Column:
     return expr
 
 
+def split_typed(typed: DataFrame, kind: str, on_error: str) -> tuple[DataFrame, DataFrame]:
+    """Rows and rejects of an extractor's typed output (see ``typed_items``)."""
+    return _split(typed, _REJECT_KIND[kind], on_error, _row_columns(kind))
+
+
+def typed_items(pages: DataFrame, kind: str, sel: Selectors = SELECTORS) -> DataFrame:
+    """An extractor's output before splitting: every item with a ``reason`` (NULL when readable).
+
+    Jobs that need both rows and rejects can write this once and split the
+    written copy, so each page is parsed once.
+    """
+    if kind == "posts":
+        typed = _typed_listing(listing_items(pages, sel)).withColumn("url_item", F.col("href"))
+        return typed.withColumn("description", java_trim(F.col("description")))
+    if kind == "comments":
+        return _typed_comments(comment_occurrences(pages, sel))
+    if kind == "votes":
+        return _typed_votes(pages)
+    raise ValueError(f"unknown kind {kind!r}")
+
+
 def _split(typed: DataFrame, kind: str, on_error: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
@@ -218,9 +239,7 @@ def extract_posts(pages: DataFrame, on_error: str = "fail", sel: Selectors = SEL
     rejected.  ``url`` of a post row is the item's link; ``fetch_seq`` and
     ``is_on_main`` come from the page.
     """
-    rows, rejects = _split(_typed_listing(listing_items(pages, sel)), "listing", on_error, ["*"])
-    rows = rows.withColumn("url", F.col("href")).withColumn("description", java_trim(F.col("description")))
-    return rows.select(*POST_ROW), rejects
+    return split_typed(typed_items(pages, "posts", sel), "posts", on_error)
 
 
 def drop_adverts(pages: DataFrame, sel: Selectors = SELECTORS) -> DataFrame:
@@ -375,7 +394,7 @@ def clean_text(text: Column) -> Column:
 
 def extract_comments(pages: DataFrame, on_error: str = "fail", sel: Selectors = SELECTORS) -> tuple[DataFrame, DataFrame]:
     """Post pages to one comment row per occurrence, and rejects."""
-    return _split(_typed_comments(comment_occurrences(pages, sel)), "comments", on_error, COMMENT_ROW)
+    return split_typed(typed_items(pages, "comments", sel), "comments", on_error)
 
 
 def flatten_threads(pages: DataFrame, sel: Selectors = SELECTORS) -> DataFrame:
@@ -415,12 +434,23 @@ def voter_matches(pages: DataFrame) -> DataFrame:
 
 def extract_votes(pages: DataFrame, on_error: str = "fail") -> tuple[DataFrame, DataFrame]:
     """Voter lists to one vote row per listed voter (repeats kept), and rejects."""
-    typed = voter_matches(pages).select(
-        "*",
-        local_timestamp(F.col("time_raw")).alias("voted_at"),
-    ).withColumn("reason", _reason((F.col("voted_at").isNull(), "vote time is unreadable")))
-    return _split(typed, "voters", on_error, ["post_id", "username", "is_up", "voted_at", "fetch_seq"])
+    return split_typed(typed_items(pages, "votes"), "votes", on_error)
+
+
+def _typed_votes(pages: DataFrame) -> DataFrame:
+    typed = voter_matches(pages).select("*", local_timestamp(F.col("time_raw")).alias("voted_at"))
+    return typed.withColumn("reason", _reason((F.col("voted_at").isNull(), "vote time is unreadable")))
+
+
+_REJECT_KIND = {"posts": "listing", "comments": "comments", "votes": "voters"}
+VOTE_ROW = ["post_id", "username", "is_up", "voted_at", "fetch_seq"]
+
 
+def _row_columns(kind: str) -> list:
+    if kind == "posts":
+        # A post row's url is the item's link; the page url stays with rejects.
+        return [F.col("url_item").alias("url") if c == "url" else F.col(c) for c in POST_ROW]
+    return list(COMMENT_ROW if kind == "comments" else VOTE_ROW)
 
 # -- all three ------------------------------------------------------------------------
 

@@ -138,6 +138,7 @@ class RoundOptions:
     votes: bool = True
     on_error: str = "quarantine"
     site: requests.SiteProfile = requests.DEFAULT_SITE
+    selectors: extract.Selectors = extract.SELECTORS
 
 
 def _latest_held(spark: SparkSession, held_root: str, before: int) -> str | None:
@@ -154,6 +155,15 @@ def _latest_held(spark: SparkSession, held_root: str, before: int) -> str | None
     return None if best is None else os.path.join(held_root, f"epoch={best:09d}")
 
 
+def _staged(store: Store, batch_id: str, kind: str, pages: DataFrame, options: RoundOptions):
+    """Parse the pages once: write the typed items, then split rows and rejects from that copy."""
+    path = os.path.join(store.root, "_staging", batch_id, kind)
+    typed = extract.typed_items(pages, kind, options.selectors)
+    typed.write.mode("overwrite").parquet(path)
+    staged = store.spark.read.schema(typed.schema).parquet(path)
+    return extract.split_typed(staged, kind, options.on_error)
+
+
 def round_handler(store: Store, options: RoundOptions, name: str):
     """foreachBatch body of an update round: posts first, then comments and votes."""
     spark = store.spark
@@ -169,20 +179,17 @@ def round_handler(store: Store, options: RoundOptions, name: str):
         try:
             listing_reqs = requests.listing_requests(spark, options.site)
             if options.posts:
-                posts, bad = extract.extract_posts(requests.attach_responses(landed, listing_reqs), options.on_error)
+                posts, bad = _staged(store, batch_id, "posts", requests.attach_responses(landed, listing_reqs), options)
                 store.posts.write_batch(posts, batch_id)
                 rejects.append(bad)
             current = store.posts.scan()
             reqs = requests.all_requests(spark, current, options.site).persist(StorageLevel.MEMORY_AND_DISK)
             pages = requests.attach_responses(landed, reqs)
-            if options.comments:
-                comments, bad = extract.extract_comments(pages, options.on_error)
-                store.comments.write_batch(comments, batch_id)
-                rejects.append(bad)
-            if options.votes:
-                votes, bad = extract.extract_votes(pages, options.on_error)
-                store.votes.write_batch(votes, batch_id)
-                rejects.append(bad)
+            for kind, wanted in (("comments", options.comments), ("votes", options.votes)):
+                if wanted:
+                    rows, bad = _staged(store, batch_id, kind, pages, options)
+                    store.table(kind).write_batch(rows, batch_id)
+                    rejects.append(bad)
             if rejects:
                 union = rejects[0]
                 for r in rejects[1:]:
