@@ -165,6 +165,20 @@ def _listing_pass(sel: Selectors):
     return run
 
 
+def _spread(src: DataFrame) -> DataFrame:
+    """Give the page parse at least one task per core.
+
+    Parsing costs far more per byte than scanning, so a few large input
+    splits would leave cores idle; pages are then hashed by (url, fetch_seq)
+    over more tasks.  Inputs that already have enough partitions are left
+    as they are.
+    """
+    target = src.sparkSession.sparkContext.defaultParallelism
+    if src.rdd.getNumPartitions() < target:
+        return src.repartition(target, "url", "fetch_seq")
+    return src
+
+
 def _arrow_schema(schema: T.StructType) -> pa.Schema:
     mapping = {
         T.StringType: pa.string(),
@@ -184,7 +198,7 @@ def _arrow_schema(schema: T.StructType) -> pa.Schema:
 def listing_items(pages: DataFrame, sel: Selectors = SELECTORS) -> DataFrame:
     """Raw strings of every ``li.iC`` item of the listing pages, in page order."""
     ship_package(pages.sparkSession)
-    src = pages.filter(F.col("kind") == "listing").select("url", "fetch_seq", "is_on_main", "body")
+    src = _spread(pages.filter(F.col("kind") == "listing").select("url", "fetch_seq", "is_on_main", "body"))
     return src.mapInArrow(_listing_pass(sel), _LISTING_RAW)
 
 
@@ -341,7 +355,7 @@ def _comment_pass(sel: Selectors):
 def comment_occurrences(pages: DataFrame, sel: Selectors = SELECTORS) -> DataFrame:
     """Raw strings of every comment occurrence on the post pages."""
     ship_package(pages.sparkSession)
-    src = pages.filter(F.col("kind") == "comments").select("url", "fetch_seq", "post_id", "body")
+    src = _spread(pages.filter(F.col("kind") == "comments").select("url", "fetch_seq", "post_id", "body"))
     return src.mapInArrow(_comment_pass(sel), _COMMENT_RAW)
 
 
@@ -422,7 +436,7 @@ def clean_comments(pages: DataFrame, sel: Selectors = SELECTORS) -> DataFrame:
 
 def voter_matches(pages: DataFrame) -> DataFrame:
     """Every voter entry of the voter lists, natively: split, then two regex passes."""
-    src = pages.filter((F.col("kind") == "voters") & F.col("body").isNotNull())
+    src = _spread(pages.filter((F.col("kind") == "voters") & F.col("body").isNotNull()))
     pieces = src.select("url", "fetch_seq", "post_id", "is_up", F.explode(F.split("body", VOTER_SPLIT)).alias("piece"))
     names = F.regexp_extract_all("piece", F.lit(VOTER_PATTERN), 1)
     times = F.regexp_extract_all("piece", F.lit(VOTER_PATTERN), 2)
