@@ -7,8 +7,9 @@ it, and the reduction on read makes batch order irrelevant.  Compaction
 writes the reduced table as a new snapshot folder and then switches a
 one-row pointer to it; readers see either the old or the new snapshot.
 
-Rows are clustered by ``post_id`` inside each file so Parquet min/max
-statistics let a lookup by post skip row groups.
+Rows are range-partitioned and sorted by ``post_id`` so Parquet min/max
+statistics let a lookup by post skip files and row groups, while a post
+holding a large share of all rows still spreads over several write tasks.
 """
 
 from __future__ import annotations
@@ -79,9 +80,11 @@ class LogTable:
         if not self.exists():
             self.ensure()
         path = os.path.join(self._snapshot_path(), f"batch={batch_id}")
+        # Range partitioning on (post_id, fetch_seq) keeps files clustered by
+        # post while a post with a large share of the writes spans several tasks.
         (
             rows.select(*self.schema.fieldNames())
-            .repartition("post_id")
+            .repartitionByRange(F.col("post_id"), F.col("fetch_seq"))
             .sortWithinPartitions("post_id")
             .write.mode("overwrite")
             .parquet(path)
@@ -111,7 +114,7 @@ class LogTable:
         target = os.path.join(self.root, name, "batch=compacted")
         (
             self.current()
-            .repartition("post_id")
+            .repartitionByRange(*[F.col(c) for c in _key(self.kind)])
             .sortWithinPartitions(*_key(self.kind))
             .write.mode("errorifexists")
             .parquet(target)
@@ -164,9 +167,14 @@ class Store:
 
 
 def key_counts(store: Store) -> DataFrame:
-    """Distinct keys per table: post_id, (post_id, comment_id), (post_id, username)."""
+    """Distinct keys per table: post_id, (post_id, comment_id), (post_id, username).
+
+    One row per table, zero included.
+    """
     parts = [
-        store.table(kind).current().select(F.lit(kind).alias("table_name")) for kind in TABLE_KINDS
+        store.table(kind).current().agg(F.count(F.lit(1)).alias("key_count")).select(
+            F.lit(kind).alias("table_name"), "key_count"
+        )
+        for kind in TABLE_KINDS
     ]
-    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return union.groupBy("table_name").agg(F.count(F.lit(1)).alias("key_count"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
