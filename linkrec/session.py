@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# The temporary folder of each local-mode application that names no shared folder.
+_local_folders: dict[str, str] = {}
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -17,7 +20,7 @@ def shared_dir(spark: SparkSession) -> str:
     On a cluster the setting must be present; a machine-local temporary
     folder would lose state with its executor.  Only a local-mode session
     with no setting (a test or a laptop run) gets a fresh temporary folder,
-    which is then recorded in the session so later calls agree.
+    the same one for every call of that application.
     """
     value = spark.conf.get(CHECKPOINT_CONF, None)
     if not value:
@@ -25,8 +28,10 @@ def shared_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; name a folder that every executor can reach"
             )
-        value = tempfile.mkdtemp(prefix="linkrec-")
-        spark.conf.set(CHECKPOINT_CONF, value)
+        application = spark.sparkContext.applicationId
+        if application not in _local_folders:
+            _local_folders[application] = tempfile.mkdtemp(prefix="linkrec-")
+        value = _local_folders[application]
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(value, "rdd"))
     return value
