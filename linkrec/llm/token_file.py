@@ -69,27 +69,51 @@ class TokenLevels:
             padded[: len(bits)] = bits
             self.levels.append((np.frombuffer(level["chunks"], np.uint8), padded, np.frombuffer(level["ranks"], "<u4")))
 
+    def _rank(self, depth: int, where):
+        """How many ids before ``where`` go on in the next level: the directory's count and a few words."""
+        import numpy as np
+
+        _, more, ranks = self.levels[depth]
+        where = np.asarray(where, np.int64)
+        words = more[: len(more) // 8 * 8].view("<u8")
+        block = where // RANK_BLOCK
+        count = ranks[np.minimum(block, len(ranks) - 1)].astype(np.int64) if len(ranks) else np.zeros(where.shape, np.int64)
+        block = np.minimum(block, max(len(ranks) - 1, 0))
+        for step in range(RANK_BLOCK // 64 + 1):
+            word = block * (RANK_BLOCK // 64) + step
+            bits = np.clip(where - word * 64, 0, 64).astype(np.uint64)
+            mask = np.where(bits == 64, ~np.uint64(0), (np.uint64(1) << (bits & np.uint64(63))) - np.uint64(1))
+            count = count + np.bitwise_count(words[np.minimum(word, len(words) - 1)] & mask)
+        return count
+
     def take(self, positions):
-        """The ids at ``positions``, in that order."""
+        """The ids at ``positions``, in that order; nothing else is decoded."""
         import numpy as np
 
         where = np.asarray(positions, dtype=np.int64)
         out = np.zeros(len(where), np.uint32)
         rows = np.arange(len(where))
-        for depth, (chunks, more, ranks) in enumerate(self.levels):
+        for depth, (chunks, more, _) in enumerate(self.levels):
             out[rows] |= chunks[where].astype(np.uint32) << np.uint32(CHUNK_BITS * depth)
             going_on = (more[where >> 3] >> (where & 7).astype(np.uint8)) & 1 == 1
-            rows, where = rows[going_on], where[going_on]
+            rows, where = rows[going_on], self._rank(depth, where[going_on])
             if not len(rows):
                 break
-            # Rank: set bits before the block, in its whole 64-bit words, then in the last word.
-            words = more[: len(more) // 8 * 8].view("<u8")
-            counts = np.bitwise_count(words).astype(np.int64)
-            before = np.concatenate([[0], np.cumsum(counts)])
-            block, word = where // RANK_BLOCK, where >> 6
-            mask = (np.uint64(1) << (where & 63).astype(np.uint64)) - np.uint64(1)
-            in_block = before[word] - before[block * (RANK_BLOCK // 64)]
-            where = ranks[block].astype(np.int64) + in_block + np.bitwise_count(words[word] & mask)
+        return out
+
+    def between(self, start: int, end: int):
+        """The ids from ``start`` up to ``end``: only the ends of the run are looked up in each level."""
+        import numpy as np
+
+        out, rows = np.zeros(end - start, np.uint32), slice(None)
+        for depth, (chunks, more, _) in enumerate(self.levels):
+            if start == end:
+                break
+            out[rows] |= chunks[start:end].astype(np.uint32) << np.uint32(CHUNK_BITS * depth)
+            bits = np.unpackbits(more[start >> 3 : (end + 7) >> 3], bitorder="little")[start & 7 :][: end - start]
+            going_on = np.flatnonzero(bits)
+            rows = going_on if depth == 0 else rows[going_on]
+            start, end = (int(x) for x in self._rank(depth, [start, end]))
         return out
 
 
@@ -151,6 +175,7 @@ def read_segments(spark, path: str) -> DataFrame:
     totals = segments.groupBy("write_part").agg(F.sum("n_tokens").alias("part_tokens"))
     before = F.sum("part_tokens").over(Window.orderBy("write_part")) - F.col("part_tokens")
     starts = totals.select("write_part", before.alias("part_first"))
+    starts = F.broadcast(starts)  # one row for each task that wrote the file
     return segments.join(starts, "write_part").withColumn("first_token", F.col("part_first") + F.col("part_start"))
 
 
@@ -167,7 +192,7 @@ def read_documents(spark, path: str) -> DataFrame:
 
         for batch in batches:
             for row in batch.to_pylist():
-                ids = TokenLevels(row["levels"]).take(np.arange(row["n_tokens"]))
+                ids = TokenLevels(row["levels"]).between(0, row["n_tokens"])
                 raw, ends = memoryview(ids.astype("<u4").tobytes()), np.array(row["doc_ends"], np.int64)
                 starts = np.concatenate([[0], ends[:-1]])
                 yield pa.RecordBatch.from_arrays(

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 
 from linkrec.llm.common import END_OF_TEXT, worker_state
 
 # Pieces remembered by each Python worker: about 200 bytes apiece.
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 1_500_000
 
-_SPACE_IN_RUN = re.compile(r" \s|\s ")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_HEAD = "\0"  # marks a text's first piece, which has no space before it
 
 
 class TextEncoder:
@@ -31,6 +32,10 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
         self.by_piece = self.check_borders()
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.opens = bytearray(max(vocabulary.values(), default=0) + 1)
+        for token, number in vocabulary.items():
+            self.opens[number] = token.startswith("\u0120")  # how byte-level vocabularies write a space
 
     def check_borders(self) -> bool:
         """True for byte-level pre-tokenizers that split with the usual pattern and add no prefix."""
@@ -46,32 +51,52 @@ class TextEncoder:
         )
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        import numpy as np
-
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
+
+    def _pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """The ids of each piece.  Pieces without white space at their borders are encoded as one text."""
+        run = [p for p in pieces if p[:1] != _HEAD and " " not in p]
+        found = {}
+        if run:
+            ids = self._ids(["".join([" " + p for p in run])])[0]
+            borders = [4 * i for i, n in enumerate(memoryview(ids).cast("I")) if self.opens[n]] + [len(ids)]
+            if len(borders) == len(run) + 1:
+                found = {p: ids[a:b] for p, a, b in zip(run, borders, borders[1:])}
+        rest = [p for p in pieces if p not in found]
+        found.update(zip(rest, self._ids([p[1:] if p[:1] == _HEAD else " " + p for p in rest])))
+        return found
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers, the end id last; null is empty."""
-        end = END_OF_TEXT.to_bytes(4, "little")
-        if not self.by_piece:
-            return [ids + end for ids in self._ids([t or "" for t in texts])]
-        cut = []
-        for text in texts:
-            text = text or ""
-            pieces = _SINGLE_SPACE.split(text) if _SPACE_IN_RUN.search(text) else text.split(" ")
-            # The first piece has no space before it, so it is looked up under a key of its own.
-            pieces[0] = "\n" + pieces[0]
-            cut.append(pieces)
-        known = self.known
-        missing = list({p for pieces in cut for p in pieces if p not in known})
-        if missing:
-            fresh = dict(zip(missing, self._ids([p[1:] if p[:1] == "\n" else " " + p for p in missing])))
-            if len(known) < REMEMBERED_PIECES:
-                known.update(fresh)
-            else:
-                return [b"".join([known.get(p) or fresh.get(p, b"") for p in pieces]) + end for pieces in cut]
-        return [b"".join([known[p] for p in pieces]) + end for pieces in cut]
+        end, known = END_OF_TEXT.to_bytes(4, "little"), self.known
+        texts = [t or "" for t in texts]
+        if not self.by_piece or any(_HEAD in t for t in texts):
+            return [ids + end for ids in self._ids(texts)]
+        cut = [(_HEAD + t).split(" ") for t in texts]
+        fresh = set().union(*cut).difference(known)
+        # White space beside a space: such a text must be cut with more care.
+        odd = {p for p in fresh if not p or p[-1].isspace() or p[0].isspace()}
+        once: dict[str, bytes] = {}
+        if odd:
+            for at, pieces in enumerate(cut):
+                if not odd.isdisjoint(pieces):
+                    first, *others = _SINGLE_SPACE.split(texts[at])
+                    cut[at] = [_HEAD + first, *others]
+            fresh = set().union(*cut).difference(known)
+            # These stand at the end of a text; elsewhere they would mean something else.
+            ends = [p for p in fresh if p[-1].isspace()]
+            once = dict(zip(ends, self._ids([p[1:] if p[:1] == _HEAD else " " + p for p in ends])))
+            fresh.difference_update(ends)
+        known.update(self._pieces(list(fresh)))
+        if once:
+            found = [b"".join([once.get(p) or known.get(p, b"") for p in pieces]) + end for pieces in cut]
+        else:
+            found = [b"".join(map(known.__getitem__, pieces)) + end for pieces in cut]
+        if len(known) > REMEMBERED_PIECES:  # common pieces came early; these are rare
+            for piece in fresh:
+                del known[piece]
+        return found
 
 
 def text_encoder(path: str) -> TextEncoder:
