@@ -38,8 +38,10 @@ def keep_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
     A null ``doc_id`` counts as an id of its own.
     """
-    kept = ids.select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_key")
+    kept = ids.select(key).distinct()
+    # One key for the join and for repeated rows, so the documents are shuffled once.
+    return docs.select("*", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def worker_state() -> dict:

@@ -19,23 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrec.llm import common
-from linkrec.llm.ngram_model import log_probabilities, text_blocks, text_sums
+from linkrec.llm.ngram_model import count_grams, log_probabilities, text_blocks, text_sums
 
 ORDER = 4
 # Documents whose texts one task holds at a time.
 BLOCK_DOCUMENTS = 4096
 
 
-def _distinct_grams(texts: list[str | None], order: int) -> tuple:
-    import numpy as np
-
-    found = [np.unique(grams, return_counts=True) for _, grams, _ in text_blocks(texts, order)]
-    if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    grams, places = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True)
-    return grams, np.bincount(places, np.concatenate([n for _, n in found]), len(grams)).astype(np.int64)
-
-
 def score_documents(docs: DataFrame, target: DataFrame, order: int = ORDER) -> DataFrame:
     """Per document: doc_id, n_tokens (bytes), both mean losses in nats, and ``score``, their difference.
 
@@ -55,8 +45,8 @@ def score_documents(docs: DataFrame, target: DataFrame, order: int = ORDER) -> D
         import pyarrow.compute as pc
 
         here = pc.is_in(documents["doc_id"], value_set=wanted["doc_id"].combine_chunks())
-        grams, n_all = _distinct_grams(documents["text"].to_pylist(), order)
-        some, many = _distinct_grams(documents.filter(here)["text"].to_pylist(), order)
+        grams, n_all = count_grams(documents["text"].to_pylist(), order)
+        some, many = count_grams(documents.filter(here)["text"].to_pylist(), order)
         n_target = np.zeros(len(grams), np.int64)
         n_target[np.searchsorted(grams, some)] = many
         number = documents["block"][0].as_py() if len(documents) else 0

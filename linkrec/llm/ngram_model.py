@@ -51,6 +51,24 @@ def text_blocks(texts: list[str | None], order: int):
         yield first, grams[inside], lengths
 
 
+def count_grams(texts: list[str | None], order: int) -> tuple:
+    """The distinct n-grams of some texts, in order, and how often each occurs."""
+    import numpy as np
+
+    grams, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for _, block, _ in text_blocks(texts, order):
+        grams, counts = add_counts(grams, counts, *np.unique(block, return_counts=True))
+    return grams, counts
+
+
+def add_counts(grams, counts, more_grams, more_counts) -> tuple:
+    """The sum of two count tables."""
+    import numpy as np
+
+    both, places = np.unique(np.concatenate([grams, more_grams]), return_inverse=True)
+    return both, np.bincount(places, np.concatenate([counts, more_counts]), len(both)).astype(np.int64)
+
+
 def count_levels(grams: DataFrame, order: int) -> dict[int, DataFrame]:
     """Tables (gram, n) for every length up to ``order``, from the training counts of the longest.
 

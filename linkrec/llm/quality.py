@@ -5,9 +5,10 @@ trained on the whole texts of trusted documents, at most ``TRAINING_DOCUMENTS``
 of them.  Every document then gets its perplexity, and is rejected if that lies
 above a quantile of the perplexities of all trusted documents in its language.
 
-A byte trigram model has at most 256^3 entries, so the finished model has a
-proven size bound (128 MB) and is broadcast; counts, continuation counts
-and discounts come from sharded count tables before that.
+A byte trigram model has at most 257^3 entries, so the finished model has a
+proven size bound (68 MB; 3 MB for the 90 byte values of English text) and is
+broadcast; counts, continuation counts and discounts come from sharded count
+tables before that.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrec.llm import common
-from linkrec.llm.ngram_model import SYMBOLS, count_levels, interpolated, text_blocks, text_sums
+from linkrec.llm.ngram_model import SYMBOLS, add_counts, count_grams, count_levels, interpolated, text_blocks, text_sums
 
 ORDER = 3
 # The model learns from so many trusted documents; their ids are sent to all tasks (8 bytes each).
@@ -36,9 +37,10 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 
 
 def train(docs: DataFrame, trusted: DataFrame, documents: int = TRAINING_DOCUMENTS) -> tuple:
-    """Train on the trusted documents and return (own, rest, shorter).
+    """Train on the trusted documents and return (number of each byte, losses).
 
-    The probability of trigram g is own[g] + rest[g >> 8] * shorter[g & 0xFFFF].
+    Bytes that the trusted text lacks share the number zero: they are equally
+    surprising anywhere.  ``losses`` has a dimension for each byte of a trigram.
     If more than ``documents`` are trusted, those that a hash of the id puts
     first are used.
     """
@@ -52,31 +54,32 @@ def train(docs: DataFrame, trusted: DataFrame, documents: int = TRAINING_DOCUMEN
         import numpy as np
         import pyarrow as pa
 
-        counts = np.zeros(SYMBOLS**ORDER, np.int64)
+        found, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             ids = batch.column("doc_id").fill_null(-1).to_numpy(zero_copy_only=False)
             texts = batch.filter(pa.array(np.isin(ids, chosen.value))).column("text").to_pylist()
-            for _, grams, _ in text_blocks(texts, ORDER):
-                found, many = np.unique(grams, return_counts=True)
-                counts[found] += many
-        found = np.flatnonzero(counts)
+            found, counts = add_counts(found, counts, *count_grams(texts, ORDER))
         for at in range(0, len(found), 1 << 16):
-            part = found[at : at + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[part])], ["gram", "n"])
+            part = slice(at, at + (1 << 16))
+            yield pa.RecordBatch.from_arrays([pa.array(found[part]), pa.array(counts[part])], ["gram", "n"])
 
     counts = docs.select("doc_id", "text").mapInArrow(counted, "gram long, n long")
     levels = count_levels(common.stored(counts.groupBy("gram").agg(F.sum("n").alias("n")), "trigrams"), ORDER)
-    shorter = None
+    number, p = None, np.full(1, 1 / SYMBOLS)
     for k in range(1, ORDER + 1):
         table = interpolated(levels[k]).toPandas()
         gram = table["gram"].to_numpy(np.int64)
-        own, rest = np.zeros(SYMBOLS**k, np.float32), np.ones(SYMBOLS ** (k - 1), np.float32)
-        own[gram], rest[gram >> 8] = table["own"], table["rest"]
-        if k < ORDER:
-            before = np.full(1, 1 / SYMBOLS, np.float32) if shorter is None else shorter
-            grams = np.arange(SYMBOLS**k)
-            shorter = own + rest[grams >> 8] * before[grams % len(before)]
-    return own, rest, shorter
+        if number is None:
+            number = np.zeros(SYMBOLS, np.int64)
+            number[gram] = np.arange(1, len(gram) + 1)
+            number[0] = number[0] or len(gram) + 1  # the padding before a text
+            size = number.max() + 1
+        places = tuple(number[gram >> (8 * back) & 255] for back in range(k - 1, -1, -1))
+        own, rest = np.zeros((size,) * k), np.ones((size,) * (k - 1))
+        own[places] = table["own"]
+        rest[places[:-1]] = table["rest"] if k > 1 else table["rest"].max() if len(table) else 1.0
+        p = own + rest[..., None] * p
+    return number.astype(np.int32), -np.log(p).astype(np.float32)
 
 
 def surprise(docs: DataFrame, model: tuple) -> DataFrame:
@@ -88,12 +91,13 @@ def surprise(docs: DataFrame, model: tuple) -> DataFrame:
         import numpy as np
         import pyarrow as pa
 
-        own, rest, shorter = sent.value
+        number, loss = sent.value
+        size = len(loss)
         for batch in batches:
             losses, sizes = [np.zeros(0)], [np.zeros(0, np.int64)]
             for _, grams, lengths in text_blocks(batch.column("text").to_pylist(), ORDER):
-                p = own[grams] + rest[grams >> 8] * shorter[grams & (len(shorter) - 1)]
-                losses.append(text_sums(-np.log(p), lengths))
+                at = (number[grams >> 16] * size + number[grams >> 8 & 255]) * size + number[grams & 255]
+                losses.append(text_sums(loss.ravel()[at], lengths))
                 sizes.append(lengths)
             columns = [batch.column("doc_id"), batch.column("lang"), pa.array(np.concatenate(sizes))]
             columns.append(pa.array(np.concatenate(losses)))
