@@ -25,9 +25,14 @@ _SEGMENT_KEEP = "~!$&'()+,;=:@/"
 def local_timestamp(c: Column) -> Column:
     """Parse an ISO date-time to TIMESTAMP_NTZ keeping the wall clock; NULL if unreadable."""
     wall = F.regexp_extract(c, LOCAL_TIME_PATTERN, 1)
-    return F.when(wall != "", F.try_to_timestamp(wall, F.lit("yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]"))).cast(
-        "timestamp_ntz"
-    )
+    with_seconds = F.when(F.length(wall) == 16, F.concat(wall, F.lit(":00"))).otherwise(wall)
+    # Cast straight to the zoneless type: a detour over TIMESTAMP would shift hours that a time zone skips.
+    return F.when(wall != "", with_seconds.try_cast("timestamp_ntz"))
+
+
+def truncated_hour(c: Column) -> Column:
+    """The full hour of a TIMESTAMP_NTZ, whatever the session's time zone."""
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
 def java_trim(c: Column) -> Column:

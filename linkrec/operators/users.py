@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrec.session import shared_dir
+from linkrec.session import new_work_path, shared_dir
 
 # Names are compared byte for byte: binary collation, no trimming or case folding.
 
@@ -50,14 +50,20 @@ class UnknownUsersError(ValueError):
     """Raised when names are missing from the dictionary."""
 
 
-def encode_users(df: DataFrame, users: DataFrame, sample: int = 20) -> DataFrame:
-    """Attach ``user_id`` by exact name; fail, naming them, if any name is unknown."""
+def encode_users(df: DataFrame, users: DataFrame) -> DataFrame:
+    """Attach ``user_id`` by exact name; fail if any name is unknown.
+
+    The full list of unknown names is written as a table, whose path and first
+    names stand in the error.
+    """
     dictionary = users.select("username", F.col("user_id").cast("int").alias("user_id"))
     missing = df.select("username").distinct().join(dictionary, "username", "left_anti")
-    shown = [r.username for r in missing.orderBy("username").limit(sample).collect()]
-    if shown:
-        total = missing.count()
-        raise UnknownUsersError(f"{total} unknown user name(s), for example: {shown}")
+    if not missing.isEmpty():
+        path = new_work_path(df.sparkSession, "unknown-users")
+        missing.write.parquet(path)
+        listed = df.sparkSession.read.parquet(path)
+        first = [r.username for r in listed.orderBy("username").limit(5).collect()]
+        raise UnknownUsersError(f"{listed.count()} unknown user name(s), all listed in {path}; the first: {first}")
     return df.join(dictionary, "username")
 
 

@@ -30,10 +30,9 @@ DEFAULT_RANK = 90
 DEFAULT_ITERATIONS = 15
 SEARCH_ITERATIONS = 18
 SEARCH_RANKS = tuple(range(10, 101, 10))
-
-
-def _blocks(ratings: DataFrame) -> int:
-    return max(2, min(200, ratings.rdd.getNumPartitions()))
+# Blocks of users and of posts that one fit works on: its parallelism.  Give a large cluster as many
+# as it has cores.  Spark also seeds the factors by block, so one number gives one model.
+ALS_BLOCKS = 8
 
 
 def _als(rank: int, iterations: int, implicit: bool, blocks: int) -> ALS:
@@ -57,10 +56,16 @@ def _als(rank: int, iterations: int, implicit: bool, blocks: int) -> ALS:
     return als
 
 
-def fit(ratings: DataFrame, rank: int = DEFAULT_RANK, iterations: int = DEFAULT_ITERATIONS, implicit: bool = False) -> ALSModel:
+def fit(
+    ratings: DataFrame,
+    rank: int = DEFAULT_RANK,
+    iterations: int = DEFAULT_ITERATIONS,
+    implicit: bool = False,
+    blocks: int = ALS_BLOCKS,
+) -> ALSModel:
     """Fit one model.  Long factor lineages are checkpointed to the shared folder."""
     shared_dir(ratings.sparkSession)
-    return _als(rank, iterations, implicit, _blocks(ratings)).fit(ratings)
+    return _als(rank, iterations, implicit, blocks).fit(ratings)
 
 
 def factor_table(model: ALSModel) -> DataFrame:
@@ -118,9 +123,11 @@ def search_rank(
             trial = Trial(number, rank, mse, int((time.monotonic() - start) * 1000), model)
             trials.append(trial)
             improved = best is None or (mse is not None and (best.mse is None or mse < best.mse))
-            if improved:
-                best = trial
-            elif early_stop:
+            loser, best = (best, trial) if improved else (trial, best)
+            if loser is not None:  # only the best model's factors stay in memory
+                loser.model.userFactors.unpersist()
+                loser.model.itemFactors.unpersist()
+            if early_stop and not improved:
                 break
     finally:
         ratings.unpersist()
@@ -264,6 +271,8 @@ def train_from_votes(
     ``rank, iterations, n_users, n_ratings, mse``.
     """
     spark = votes.sparkSession
+    if not overwrite and _path_exists(spark, path):
+        raise FileExistsError(f"{path} already holds something; a fit would be lost")
     users = index_users(votes)
     ratings = votes_to_ratings(votes, users).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -4,8 +4,8 @@ A table is a folder of batches, ``batch=<id>``, each holding the log rows
 one write delivered, ``fetch_seq`` included.  Writing a batch overwrites its
 own folder, so replaying a batch after a failure or restart never doubles
 it, and the reduction on read makes batch order irrelevant.  Compaction
-writes the reduced table as a new snapshot folder and then switches a
-one-row pointer to it; readers see either the old or the new snapshot.
+writes the reduced table as a new snapshot folder and then adds a numbered
+one-row pointer to it; readers follow the newest complete pointer.
 
 Rows are range-partitioned and sorted by ``post_id`` so Parquet min/max
 statistics let a lookup by post skip files and row groups, while a post
@@ -24,7 +24,7 @@ from linkrec import schemas
 from linkrec.operators import tables
 
 TABLE_KINDS = ("posts", "comments", "votes")
-_POINTER = "_snapshot"
+_POINTER = "_current-"
 
 
 class LogTable:
@@ -37,26 +37,39 @@ class LogTable:
         self.schema = schemas.LOG_SCHEMAS[kind]
 
     # -- layout -------------------------------------------------------------
-    def _pointer_path(self) -> str:
-        return os.path.join(self.root, _POINTER)
+    def _names(self) -> list[str]:
+        """Folders of the table that are completely written, and its snapshots."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = [status.getPath() for status in fs.listStatus(root)] if fs.exists(root) else []
+        names = []
+        for path in found:
+            if not path.getName().startswith(_POINTER) or fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+                names.append(path.getName())
+        return names
 
     def snapshot(self) -> str | None:
-        """Name of the active snapshot folder, or None when the table is missing."""
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self._pointer_path())
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return None
-        rows = self.spark.read.text(self._pointer_path()).collect()
-        return rows[0][0] if rows else None
+        """Name of the active snapshot folder, or None when the table is missing.
+
+        A switch adds a pointer with the next number and deletes nothing, so a
+        stop half-way leaves the previous pointer in force.
+        """
+        names = self._names()
+        pointers = sorted(n for n in names if n.startswith(_POINTER))
+        if pointers:
+            return self.spark.read.text(os.path.join(self.root, pointers[-1])).first()[0]
+        if any(n.startswith("snap-") for n in names):
+            raise RuntimeError(f"{self.root} holds snapshots but no pointer says which one is current")
+        return None
 
     def exists(self) -> bool:
         return self.snapshot() is not None
 
     def _switch(self, name: str) -> None:
-        self.spark.createDataFrame([(name,)], "value string").coalesce(1).write.mode("overwrite").text(
-            self._pointer_path()
-        )
+        numbers = [int(n[len(_POINTER) :]) for n in self._names() if n.startswith(_POINTER)]
+        path = os.path.join(self.root, f"{_POINTER}{max(numbers, default=0) + 1:09d}")
+        self.spark.createDataFrame([(name,)], "value string").coalesce(1).write.mode("overwrite").text(path)
 
     def _snapshot_path(self, name: str | None = None) -> str:
         return os.path.join(self.root, name or self.snapshot())
@@ -152,8 +165,8 @@ class Store:
         return os.path.join(self.root, "rejects")
 
     @property
-    def held_path(self) -> str:
-        return os.path.join(self.root, "held")
+    def waiting_path(self) -> str:
+        return os.path.join(self.root, "waiting")
 
     def describe(self) -> DataFrame:
         """One row per column of the three tables: table_name, position, column_name, data_type."""

@@ -3,20 +3,23 @@
 Every stream here is a Structured Streaming query over files with a fixed
 schema, run with ``trigger(availableNow=True)`` so it ends when its input is
 drained, and written through ``foreachBatch``.  Each micro-batch is written
-as its own batch folder named after the query and the epoch, in overwrite
-mode: a batch replayed after a failure replaces its earlier, possibly half
-written, copy, and the checkpoint makes a restart skip committed input.
+as its own batch folder in overwrite mode: a batch replayed after a failure
+replaces its earlier, possibly half written, copy, and the checkpoint makes a
+restart skip committed input.  The folder is named after the epoch and the id
+that Spark keeps in the checkpoint, so another stream never writes into it.
 Because the tables are reduced by write order on read, batch sizes and
 batch order do not change the final tables.
 
-Pages that answer no current request (for example post pages of posts first
-listed later) are held: each epoch writes the held set it leaves behind as
-its own folder, derived only from the previous epoch's held set and its own
-input, so a replayed epoch recomputes exactly the same thing.
+An update round has two steps.  While the stream runs, listing pages become
+posts and all other pages wait, each written once.  When it is drained, the
+waiting pages are matched with the requests of all posts now stored.  So it does
+not matter which pages arrive together.  Pages that answer no request go on
+waiting for the next round.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 from dataclasses import dataclass
 
@@ -27,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from linkrec import schemas
+from linkrec.functions.columns import truncated_hour
 from linkrec.operators import extract, requests
 from linkrec.sources.store import LogTable, Store
 
@@ -65,6 +69,12 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
     _run(stream, handler, checkpoint, name).awaitTermination()
 
 
+def batch_name(batch: DataFrame, name: str, epoch: int) -> str:
+    """A name for a micro-batch that no other stream shares and that a replay repeats."""
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{name}-{stream}-{epoch:09d}"
+
+
 # -- stored writes into current tables ----------------------------------------------
 
 
@@ -72,7 +82,7 @@ def log_upsert_handler(table: LogTable, name: str, compact_every: int = 0):
     """foreachBatch body: store the batch's writes; optionally compact now and then."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        table.write_batch(batch, f"{name}-{epoch:09d}")
+        table.write_batch(batch, batch_name(batch, name, epoch))
         if compact_every and epoch > 0 and epoch % compact_every == 0:
             table.compact()
 
@@ -111,9 +121,9 @@ def hourly_vote_counts(spark: SparkSession, log_path: str, state_path: str, chec
 
     def handle(batch: DataFrame, epoch: int) -> None:
         keys = batch.filter(F.col("voted_at").isNotNull()).select(
-            F.date_trunc("hour", F.col("voted_at")).cast("timestamp_ntz").alias("hour"), "post_id", "username", "is_up"
+            truncated_hour(F.col("voted_at")).alias("hour"), "post_id", "username", "is_up"
         ).distinct()
-        keys.write.mode("overwrite").parquet(os.path.join(state_path, f"batch={epoch:09d}"))
+        keys.write.mode("overwrite").parquet(os.path.join(state_path, f"batch={batch_name(batch, 'votes', epoch)}"))
 
     spark.createDataFrame([], HOURLY_SCHEMA).write.mode("ignore").parquet(os.path.join(state_path, "batch=init"))
     run_to_end(stream, handle, checkpoint, "hourly_vote_counts")
@@ -141,18 +151,30 @@ class RoundOptions:
     selectors: extract.Selectors = extract.SELECTORS
 
 
-def _latest_held(spark: SparkSession, held_root: str, before: int) -> str | None:
-    fs, hpath = _fs(spark, held_root)
+def _complete(spark: SparkSession, root: str) -> list[str]:
+    """Names of the completely written folders below ``root``."""
+    fs, hpath = _fs(spark, root)
     if not fs.exists(hpath):
-        return None
-    best = None
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("epoch=") and not name.endswith("_tmp"):
-            e = int(name.split("=", 1)[1])
-            if e < before and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                best = e if best is None or e > best else best
-    return None if best is None else os.path.join(held_root, f"epoch={best:09d}")
+        return []
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    paths = [status.getPath() for status in fs.listStatus(hpath)]
+    return sorted(p.getName() for p in paths if fs.exists(new_path(p, "_SUCCESS")))
+
+
+def _waiting(store: Store) -> list[str]:
+    """Folders of waiting pages that no finished round has dealt with."""
+    notes = os.path.join(store.waiting_path, "done")
+    done = set()
+    if _complete(store.spark, notes):
+        done = {r[0] for r in store.spark.read.text(os.path.join(notes, "*")).collect()}  # one row per folder
+    return [n for n in _complete(store.spark, os.path.join(store.waiting_path, "pages")) if n not in done]
+
+
+def _read_waiting(store: Store, names: list[str]) -> DataFrame:
+    if not names:
+        return store.spark.createDataFrame([], schemas.RESPONSES)
+    paths = [os.path.join(store.waiting_path, "pages", n) for n in names]
+    return store.spark.read.schema(schemas.RESPONSES).parquet(*paths)
 
 
 def _staged(store: Store, batch_id: str, kind: str, pages: DataFrame, options: RoundOptions):
@@ -164,46 +186,59 @@ def _staged(store: Store, batch_id: str, kind: str, pages: DataFrame, options: R
     return extract.split_typed(staged, kind, options.on_error)
 
 
+def _write_rejects(store: Store, batch_id: str, rejects: list[DataFrame]) -> None:
+    for number, rows in enumerate(rejects):
+        rows.write.mode("overwrite").parquet(os.path.join(store.rejects_path, f"batch={batch_id}-{number}"))
+
+
 def round_handler(store: Store, options: RoundOptions, name: str):
-    """foreachBatch body of an update round: posts first, then comments and votes."""
-    spark = store.spark
+    """foreachBatch body of an update round: store listed posts, let all other pages wait."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch_id = f"{name}-{epoch:09d}"
-        held = _latest_held(spark, store.held_path, epoch)
+        batch_id = batch_name(batch, name, epoch)
         landed = batch.select(*schemas.RESPONSES.fieldNames())
-        if held is not None:
-            landed = landed.unionByName(spark.read.schema(schemas.RESPONSES).parquet(held))
-        landed = landed.persist(StorageLevel.MEMORY_AND_DISK)
-        rejects = []
-        try:
-            listing_reqs = requests.listing_requests(spark, options.site)
-            if options.posts:
-                posts, bad = _staged(store, batch_id, "posts", requests.attach_responses(landed, listing_reqs), options)
-                store.posts.write_batch(posts, batch_id)
-                rejects.append(bad)
-            current = store.posts.scan()
-            reqs = requests.all_requests(spark, current, options.site).persist(StorageLevel.MEMORY_AND_DISK)
-            pages = requests.attach_responses(landed, reqs)
-            for kind, wanted in (("comments", options.comments), ("votes", options.votes)):
-                if wanted:
-                    rows, bad = _staged(store, batch_id, kind, pages, options)
-                    store.table(kind).write_batch(rows, batch_id)
-                    rejects.append(bad)
-            if rejects:
-                union = rejects[0]
-                for r in rejects[1:]:
-                    union = union.unionByName(r)
-                union.write.mode("overwrite").parquet(os.path.join(store.rejects_path, f"batch={batch_id}"))
-            still_held = requests.unmatched_responses(landed, reqs)
-            still_held.write.mode("overwrite").parquet(os.path.join(store.held_path, f"epoch={epoch:09d}"))
-            reqs.unpersist()
-        finally:
-            landed.unpersist()
+        listings = requests.listing_requests(store.spark, options.site)
+        if options.posts:
+            pages = requests.attach_responses(landed, listings)
+            posts, bad = _staged(store, batch_id, "posts", pages, options)
+            store.posts.write_batch(posts, batch_id)
+            _write_rejects(store, f"{batch_id}-posts", [bad])
+        others = requests.unmatched_responses(landed, listings)
+        others.write.mode("overwrite").parquet(os.path.join(store.waiting_path, "pages", batch_id))
 
     return handle
 
 
+def finish_round(store: Store, options: RoundOptions, name: str) -> None:
+    """Match all waiting pages with the stored posts, and store their comments and votes.
+
+    A finish that was stopped is simply run again: it finds the same waiting
+    folders and replaces what it wrote.
+    """
+    names = _waiting(store)
+    if not names:
+        return
+    spark = store.spark
+    batch_id = f"{name}-pages-{hashlib.sha256(','.join(names).encode()).hexdigest()[:16]}"
+    landed = _read_waiting(store, names)
+    reqs = requests.all_requests(spark, store.posts.scan(), options.site).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        pages = requests.attach_responses(landed, reqs)
+        rejects = []
+        for kind, wanted in (("comments", options.comments), ("votes", options.votes)):
+            if wanted:
+                rows, bad = _staged(store, batch_id, kind, pages, options)
+                store.table(kind).write_batch(rows, batch_id)
+                rejects.append(bad)
+        _write_rejects(store, batch_id, rejects)
+        left = requests.unmatched_responses(landed, reqs)
+        left.write.mode("overwrite").parquet(os.path.join(store.waiting_path, "pages", batch_id))
+    finally:
+        reqs.unpersist()
+    note = spark.createDataFrame([(n,) for n in names], "value string").coalesce(1)
+    note.write.mode("overwrite").text(os.path.join(store.waiting_path, "done", batch_id))
+
+
 def run_round(
     store: Store,
     responses_path: str,
@@ -216,6 +251,7 @@ def run_round(
     store.ensure()
     stream = stream_source(store.spark, schemas.RESPONSES, responses_path, max_files)
     run_to_end(stream, round_handler(store, options, name), checkpoint, name)
+    finish_round(store, options, name)
 
 
 def rejects(store: Store) -> DataFrame:
@@ -228,9 +264,5 @@ def rejects(store: Store) -> DataFrame:
 
 
 def held(store: Store) -> DataFrame:
-    """Landed pages the last round could not match, kept for the next one."""
-    spark = store.spark
-    latest = _latest_held(spark, store.held_path, 1 << 62)
-    if latest is None:
-        return spark.createDataFrame([], schemas.RESPONSES)
-    return spark.read.schema(schemas.RESPONSES).parquet(latest)
+    """Landed pages that answered no request so far, kept for the next round."""
+    return _read_waiting(store, _waiting(store))
