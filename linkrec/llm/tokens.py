@@ -9,7 +9,7 @@ import struct
 from linkrec.llm.common import END_OF_TEXT, worker_state
 
 # Pieces remembered by each Python worker: about 200 bytes apiece.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 400_000
 
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _HEAD = "\0"  # marks a text's first piece, which has no space before it
