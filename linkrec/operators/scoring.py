@@ -9,17 +9,17 @@ saved.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from linkrec.session import ship_package
 
-# Largest item-factor slice shipped to executors in one broadcast.
-BROADCAST_BYTES = 64 << 20
+# Rows of the user and item blocks that meet in one task of the full top-k.
+USER_BLOCK = 8192
+ITEM_BLOCK = 8192
 # Users scored per matrix product inside a task, bounding task memory.
-USER_CHUNK = 1024
+USER_CHUNK = 512
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -56,12 +56,6 @@ def mean_squared_error(residual_rows: DataFrame, error_col: str = "error") -> Da
     )
 
 
-def _catalogue_bytes(item_factors: DataFrame) -> tuple[int, int]:
-    stats = item_factors.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("features")).alias("d")).first()
-    n, d = int(stats["n"] or 0), int(stats["d"] or 0)
-    return n, n * (max(d, 1) * 4 + 8)
-
-
 def _exact_scores(users: np.ndarray, items: np.ndarray) -> np.ndarray:
     """``users @ items.T`` accumulated dimension by dimension, left to right.
 
@@ -75,86 +69,63 @@ def _exact_scores(users: np.ndarray, items: np.ndarray) -> np.ndarray:
     return acc
 
 
-def _top_k_by_numpy(user_rows: DataFrame, items: tuple[np.ndarray, np.ndarray], k: int, spark) -> DataFrame:
-    """Per user, the k best items of one broadcast item slice, with positions."""
-    ids, matrix = items
-    ship_package(spark)
-    shipped = spark.sparkContext.broadcast((ids, matrix))
-    chunk = max(1, min(USER_CHUNK, (1 << 24) // max(len(ids), 1)))
-    out = T.StructType(
-        [
-            T.StructField("user_id", T.LongType()),
-            T.StructField("position", T.IntegerType()),
-            T.StructField("post_id", T.LongType()),
-            T.StructField("score", T.DoubleType()),
-        ]
-    )
-
-    def score(batches):
-        item_ids, item_matrix = shipped.value
-        for pdf in batches:
-            for start in range(0, len(pdf), chunk):
-                part = pdf.iloc[start : start + chunk]
-                if len(part) == 0 or len(item_ids) == 0:
-                    continue
-                users = np.array([np.asarray(f, dtype=np.float64) for f in part["features"]])
-                scores = _exact_scores(users, item_matrix)
-                keep = min(k, scores.shape[1])
-                cols = {"user_id": [], "position": [], "post_id": [], "score": []}
-                for r, uid in enumerate(part["id"].to_numpy()):
-                    s = scores[r]
-                    if keep < len(s):
-                        cut = np.partition(s, len(s) - keep)[len(s) - keep]
-                        cand = np.nonzero(s >= cut)[0]
-                    else:
-                        cand = np.arange(len(s))
-                    # Best first; equal scores by the smaller post id.
-                    chosen = cand[np.lexsort((item_ids[cand], -s[cand]))[:keep]]
-                    cols["user_id"].append(np.full(len(chosen), uid, dtype=np.int64))
-                    cols["position"].append(np.arange(1, len(chosen) + 1, dtype=np.int32))
-                    cols["post_id"].append(item_ids[chosen])
-                    cols["score"].append(s[chosen])
-                yield pd.DataFrame({c: np.concatenate(v) for c, v in cols.items()})
-
-    return user_rows.select("id", "features").mapInPandas(score, out)
-
-
-def _collect_slice(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    data = rows.select("id", "features").toPandas()
-    ids = data["id"].to_numpy(dtype=np.int64)
-    matrix = np.array([np.asarray(f, dtype=np.float64) for f in data["features"]]) if len(data) else np.zeros((0, 0))
-    return ids, matrix
-
-
-def recommend_all(user_factors: DataFrame, item_factors: DataFrame, k: int = 10) -> DataFrame:
+def _matrix(table) -> np.ndarray:
+    values = table["features"].combine_chunks()
+    return values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(values), -1)
+
+
+def _best_in_block(users, items, k: int):
+    """The k best items of one block for each user of one block, equal scores by the smaller post id."""
+    names = ["user_id", "post_id", "score"]
+    user_ids, item_ids = users["id"].to_numpy(), items["id"].to_numpy()
+    found = []
+    if len(user_ids) and len(item_ids):
+        user_matrix, item_matrix = _matrix(users), _matrix(items)
+        for start in range(0, len(user_ids), USER_CHUNK):
+            scores = _exact_scores(user_matrix[start : start + USER_CHUNK], item_matrix)
+            keep = min(k, scores.shape[1])
+            cut = np.partition(scores, -keep, axis=1)[:, -keep]
+            row, item = np.nonzero(scores >= cut[:, None])
+            order = np.lexsort((item_ids[item], -scores[row, item], row))
+            row, item = row[order], item[order]
+            best = np.arange(len(row)) - np.searchsorted(row, row) < keep
+            found.append((user_ids[start + row[best]], item_ids[item[best]], scores[row[best], item[best]]))
+    columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, int), np.zeros(0, int), np.zeros(0)]
+    return pa.table([pa.array(c) for c in columns], names=names)
+
+
+def recommend_all(
+    user_factors: DataFrame,
+    item_factors: DataFrame,
+    k: int = 10,
+    user_block: int = USER_BLOCK,
+    item_block: int = ITEM_BLOCK,
+) -> DataFrame:
     """The k best items for every user id: ``user_id, position, post_id, score``.
 
     Every item is scored for every user, as the list must rank the whole
-    catalogue.  The item factors go to the executors in slices whose size is
-    checked against ``BROADCAST_BYTES``; user factors stay partitioned and are
-    scored by a matrix product per chunk of users.  With more than one slice
-    each slice yields its own top k per user, and a per-user top k over
-    those (at most k times the number of slices rows per user) gives the
-    exact answer.  Equal scores are ordered by the smaller post id.
+    catalogue.  Users and items are dealt into blocks of about ``user_block`` and
+    ``item_block`` rows; each pair of blocks meets in one task, which multiplies
+    them and passes on k items per user.  A last top k per user merges those.
+    Equal scores are ordered by the smaller post id.  Nothing but the two row
+    counts reaches the driver.
     """
-    spark = user_factors.sparkSession
-    _, size = _catalogue_bytes(item_factors)
-    slices = max(1, -(-size // BROADCAST_BYTES))
-    parts = []
-    if slices == 1:
-        parts.append(_top_k_by_numpy(user_factors, _collect_slice(item_factors), k, spark))
-    else:
-        keyed = item_factors.withColumn("__slice", F.pmod(F.xxhash64("id"), F.lit(slices)))
-        for s in range(slices):
-            parts.append(_top_k_by_numpy(user_factors, _collect_slice(keyed.filter(F.col("__slice") == s)), k, spark))
-    if len(parts) == 1:
-        ranked = parts[0]
-    else:
-        merged = parts[0]
-        for p in parts[1:]:
-            merged = merged.unionByName(p)
-        w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("post_id").asc())
-        ranked = merged.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= k)
+    ship_package(user_factors.sparkSession)
+    counts = [max(1, -(-t.count() // size)) for t, size in ((user_factors, user_block), (item_factors, item_block))]
+
+    def dealt(table: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
+        block = F.pmod(F.xxhash64("id"), F.lit(own_blocks)).cast("int")
+        every = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
+        row = table.select(F.col("id").cast("long").alias("id"), "features", block.alias(own))
+        return row.withColumn(other, every).groupBy("__users", "__items")
+
+    users = dealt(user_factors, "__users", counts[0], "__items", counts[1])
+    items = dealt(item_factors, "__items", counts[1], "__users", counts[0])
+    pairs = users.cogroup(items).applyInArrow(
+        lambda u, i: _best_in_block(u, i, k), "user_id long, post_id long, score double"
+    )
+    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("post_id").asc())
+    ranked = pairs.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= k)
     return ranked.select(
         F.col("user_id").cast("int").alias("user_id"), F.col("position").cast("int"), "post_id", "score"
     )

@@ -247,8 +247,9 @@ def recommend(
 def recommend_for_users(
     user_factors: DataFrame, item_factors: DataFrame, users: DataFrame, k: int = 10
 ) -> DataFrame:
-    """The k best posts for every dictionary name that has a factor vector."""
-    top = scoring.recommend_all(user_factors, item_factors, k)
+    """The k best posts for every name in ``users`` that has a factor vector; only those are scored."""
+    wanted = users.select(F.col("user_id").cast("int").alias("id")).distinct()
+    top = scoring.recommend_all(user_factors.join(wanted, "id", "left_semi"), item_factors, k)
     named = users.select("username", F.col("user_id").cast("int").alias("user_id"))
     return top.join(named, "user_id").select(
         "username", "position", F.col("post_id").cast("long").alias("post_id"), "score"

@@ -32,19 +32,18 @@ def test_scoring_on_fixed_factors(spark):
     assert one == [(1, 12), (2, 10)]
 
 
-def test_top_k_ties_and_slices_agree(spark, monkeypatch):
+def test_top_k_ties_agree_for_any_blocks(spark):
     rng = np.random.default_rng(3)
     vecs = rng.normal(size=(40, 4)).round(1)
     item_rows = [(i, [float(x) for x in vecs[i % 13]]) for i in range(40)]  # repeated vectors tie
     user_rows = [(u, [float(x) for x in rng.normal(size=4).round(1)]) for u in range(25)]
     users, items = spark.createDataFrame(user_rows, FACTORS), spark.createDataFrame(item_rows, FACTORS)
-    one_slice = sorted(scoring.recommend_all(users, items, 5).collect())
-    monkeypatch.setattr(scoring, "BROADCAST_BYTES", 200)
-    many = sorted(scoring.recommend_all(users, items, 5).collect())
-    assert one_slice == many
+    one_block = sorted(scoring.recommend_all(users, items, 5).collect())
+    many = sorted(scoring.recommend_all(users, items, 5, user_block=7, item_block=9).collect())
+    assert one_block == many
     for u, uv in user_rows:
         scores = sorted(((-float(np.dot(uv, iv)), i) for i, iv in item_rows))[:5]
-        got = [r.post_id for r in sorted((r for r in one_slice if r.user_id == u), key=lambda r: r.position)]
+        got = [r.post_id for r in sorted((r for r in one_block if r.user_id == u), key=lambda r: r.position)]
         assert got == [i for _, i in scores]
 
 
