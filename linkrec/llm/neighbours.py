@@ -7,8 +7,10 @@ order in which they should be visited.  How many are visited is calibrated:
 some queries are answered by brute force over all vectors, and visits widen until
 the wanted share of those answers is found.
 
-Vectors of a leaf are dealt into chunks of limited size, so a leaf with very many
-(or equal) vectors is searched by many tasks.
+Leaves that stand side by side in the tree are searched together, so a query gives
+one short list for each such bin and not for each leaf.  Vectors of a large leaf
+are dealt into chunks of limited size, so a leaf with very many (or equal) vectors
+is searched by many tasks.
 """
 
 from __future__ import annotations
@@ -93,6 +95,20 @@ class Tree:
                 heapq.heappush(queue, (-scores[child], child))
 
 
+def bins_of(sizes: dict[int, int], most: int = CHUNK_VECTORS) -> tuple[dict[int, int], list[int]]:
+    """(bin of each leaf, chunks of each bin): neighbouring leaves share a bin of at most ``most`` vectors.
+
+    A larger leaf has a bin of its own, cut into chunks.
+    """
+    bins, held = {}, []
+    for leaf in sorted(sizes):
+        if not held or held[-1] + sizes[leaf] > most:
+            held.append(0)
+        bins[leaf] = len(held) - 1
+        held[-1] += sizes[leaf]
+    return bins, [math.ceil(n / most) for n in held]
+
+
 def usable(vectors: DataFrame, vector: str) -> DataFrame:
     """Rows whose vector is neither null nor zero and has only finite components."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -201,36 +217,41 @@ def nearest(
             needed = sorted(places)[min(len(places) - 1, math.ceil(recall * len(places)))]
 
     n_blocks = max(1, math.ceil(asked.count() / CHUNK_QUERIES))
-    chunks = {leaf: math.ceil(size / CHUNK_VECTORS) for leaf, size in sizes.items()}
+    bins, chunks = bins_of(sizes)
 
     def visiting(batches: Iterator) -> Iterator:
-        """A query once for each chunk of every leaf that it visits; enough leaves for k candidates."""
+        """A query once for each chunk of every bin with a leaf that it visits; enough leaves for k candidates."""
         import pyarrow as pa
 
         for batch in batches:
-            places, leaf_of, chunk_of = [], [], []
+            places, bin_of, chunk_of = [], [], []
             for row, leaves in enumerate(tree.visits(matrix(batch.column("v")))):
                 seen = visited = 0
+                opened = set()
                 for leaf in leaves:
                     if leaf not in sizes:
                         continue
                     if visited >= needed and seen > k:
                         break
                     visited, seen = visited + 1, seen + sizes[leaf]
-                    places += [row] * chunks[leaf]
-                    leaf_of += [leaf] * chunks[leaf]
-                    chunk_of += range(chunks[leaf])
+                    opened.add(bins[leaf])
+                for b in opened:
+                    places += [row] * chunks[b]
+                    bin_of += [b] * chunks[b]
+                    chunk_of += range(chunks[b])
             for at in range(0, len(places), 10_000):
                 part = batch.take(pa.array(places[at : at + 10_000], pa.int64()))
-                more = [pa.array(x[at : at + 10_000], pa.int32()) for x in (leaf_of, chunk_of)]
-                yield pa.RecordBatch.from_arrays([*part.columns, *more], ["vec_id", "v", "leaf", "chunk"])
+                more = [pa.array(x[at : at + 10_000], pa.int32()) for x in (bin_of, chunk_of)]
+                yield pa.RecordBatch.from_arrays([*part.columns, *more], ["vec_id", "v", "bin", "chunk"])
 
-    visits = asked.mapInArrow(visiting, "vec_id long, v array<double>, leaf int, chunk int")
+    visits = asked.mapInArrow(visiting, "vec_id long, v array<double>, bin int, chunk int")
     block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")
-    per_leaf = F.create_map(*[F.lit(x) for leaf_chunks in chunks.items() for x in leaf_chunks])
-    chunk = F.pmod(F.xxhash64("vec_id", F.lit(2)), F.element_at(per_leaf, F.col("leaf"))).cast("int")
-    members = index.withColumn("chunk", chunk).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    keys = ["leaf", "chunk", "block"]
+    of_leaf = F.create_map(*[x for leaf, b in bins.items() for x in (F.lit(leaf), F.struct(F.lit(b), F.lit(chunks[b])))])
+    chunk = F.pmod(F.xxhash64("vec_id", F.lit(2)), F.col("_of.col2")).cast("int")
+    members = index.withColumn("_of", F.element_at(of_leaf, F.col("leaf")))
+    members = members.select("vec_id", "v", F.col("_of.col1").alias("bin"), chunk.alias("chunk"))
+    members = members.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    keys = ["bin", "chunk", "block"]
 
     def searched(questions, held):
         import pyarrow as pa
