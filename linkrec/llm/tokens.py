@@ -10,6 +10,8 @@ from linkrec.llm.common import END_OF_TEXT, worker_state
 
 # Pieces remembered by each Python worker: about 200 bytes apiece.
 REMEMBERED_PIECES = 400_000
+# New pieces encoded at once; longer runs take more memory and time.
+RUN_PIECES = 500
 
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _HEAD = "\0"  # marks a text's first piece, which has no space before it
@@ -26,6 +28,7 @@ class TextEncoder:
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        import numpy as np
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -33,7 +36,7 @@ class TextEncoder:
         self.known: dict[str, bytes] = {}
         self.by_piece = self.check_borders()
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.opens = bytearray(max(vocabulary.values(), default=0) + 1)
+        self.opens = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         for token, number in vocabulary.items():
             self.opens[number] = token.startswith("\u0120")  # how byte-level vocabularies write a space
 
@@ -56,11 +59,13 @@ class TextEncoder:
 
     def _pieces(self, pieces: list[str]) -> dict[str, bytes]:
         """The ids of each piece.  Pieces without white space at their borders are encoded as one text."""
+        import numpy as np
+
         run = [p for p in pieces if p[:1] != _HEAD and " " not in p]
         found = {}
         if run:
-            ids = self._ids(["".join([" " + p for p in run])])[0]
-            borders = [4 * i for i, n in enumerate(memoryview(ids).cast("I")) if self.opens[n]] + [len(ids)]
+            ids = self._ids([" " + " ".join(run)])[0]
+            borders = [*(4 * np.flatnonzero(self.opens[np.frombuffer(ids, "<u4")])).tolist(), len(ids)]
             if len(borders) == len(run) + 1:
                 found = {p: ids[a:b] for p, a, b in zip(run, borders, borders[1:])}
         rest = [p for p in pieces if p not in found]
@@ -76,7 +81,7 @@ class TextEncoder:
         cut = [(_HEAD + t).split(" ") for t in texts]
         fresh = set().union(*cut).difference(known)
         # White space beside a space: such a text must be cut with more care.
-        odd = {p for p in fresh if not p or p[-1].isspace() or p[0].isspace()}
+        odd = {p for p in fresh if not p or p.strip() != p}
         once: dict[str, bytes] = {}
         if odd:
             for at, pieces in enumerate(cut):
@@ -88,7 +93,9 @@ class TextEncoder:
             ends = [p for p in fresh if p[-1].isspace()]
             once = dict(zip(ends, self._ids([p[1:] if p[:1] == _HEAD else " " + p for p in ends])))
             fresh.difference_update(ends)
-        known.update(self._pieces(list(fresh)))
+        new = list(fresh)
+        for at in range(0, len(new), RUN_PIECES):
+            known.update(self._pieces(new[at : at + RUN_PIECES]))
         if once:
             found = [b"".join([once.get(p) or known.get(p, b"") for p in pieces]) + end for pieces in cut]
         else:
