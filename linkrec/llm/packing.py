@@ -177,4 +177,5 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY)
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
     """Pack whole documents into sequences of at most ``capacity`` tokens, a row per piece."""
-    return pack(token_pieces(docs, tokenizer_path, capacity), "length", capacity)
+    # Written first, so that ranking has no Python worker of its own beside each one that encodes.
+    return pack(common.stored(token_pieces(docs, tokenizer_path, capacity), "token-pieces"), "length", capacity)
