@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 SYMBOLS = 256
 
 
