@@ -24,9 +24,10 @@ from linkrec.llm.ngram_model import SYMBOLS, add_counts, count_grams, count_leve
 ORDER = 3
 # The model learns from so many trusted documents; their ids are sent to all tasks (8 bytes each).
 TRAINING_DOCUMENTS = 50_000
-# A language's limit: this quantile of its trusted documents, times a margin.
+# A language's limit: this quantile of its trusted documents, times a margin.  On held-out documents a
+# wider margin lets in many texts of repeated words, and a narrower one mostly costs good text.
 QUANTILE = 0.99
-MARGIN = 1.5
+MARGIN = 1.05
 # Short texts are judged as if so many bytes of average trusted text stood before them.
 PRIOR_BYTES = 100
 

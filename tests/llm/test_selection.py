@@ -48,6 +48,18 @@ def test_classifier_rejects_noise_and_keeps_held_out_text(spark):
     assert quality.judge(docs, labels.limit(0)).where("accepted").count() == len(rows) - 1
 
 
+def test_classifier_rejects_words_repeated_many_times(spark):
+    good, r = _sentences(1, "aeiourstln", 300), random.Random(5)
+    words = sorted({w for text in good for w in text.split()})
+    # Made-up junk: ordinary text that gets stuck on one word, spelt with common letters.
+    stuck = [text + (" " + r.choice(words) + r.choice(words)) * 25 for text in good[:40]]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in enumerate(good + stuck)], DOCS)
+    labels = spark.createDataFrame([(i, 1, None) for i in range(150)], "doc_id long, quality int, toxic int")
+    accepted = {x.doc_id: x.accepted for x in quality.judge(docs, labels).collect()}
+    assert sum(accepted[i] for i in range(150, 300)) >= 148
+    assert sum(accepted[i] for i in range(300, 340)) <= 4
+
+
 def test_losses_differ_by_how_target_like_a_text_is(spark):
     texts = _sentences(3, "aeiourstln", 200) + _sentences(4, "bcdfghjkmp", 200)
     docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in enumerate(texts)] + [(900, None, "en", "s", 1)], DOCS)
