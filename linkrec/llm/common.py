@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 import types
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrec import session
@@ -33,15 +33,19 @@ def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def keep_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, one row per id, all columns kept.
+def keep_documents(docs: DataFrame, values: list[Column], kept: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each row of ``kept`` that equals its ``values``, all columns kept.
 
-    A null ``doc_id`` counts as an id of its own.
+    An id alone does not tell documents apart, as it may be null or repeated, so
+    ``values`` should also have a digest of the text.  Nulls equal each other.
     """
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_key")
-    kept = ids.select(key).distinct()
+
+    def key(columns: list[Column]) -> Column:
+        return F.concat_ws(":", *[F.coalesce(c.cast("string"), F.lit("")) for c in columns]).alias("_key")
+
+    wanted = kept.select(key([F.col(name) for name in kept.columns]))
     # One key for the join and for repeated rows, so the documents are shuffled once.
-    return docs.select("*", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    return docs.select("*", key(values)).join(wanted, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def worker_state() -> dict:

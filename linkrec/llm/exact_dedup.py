@@ -136,16 +136,9 @@ def _normal(text: str | None) -> bytes:
     return (text or "").encode().translate(None, DROPPED_BYTES)
 
 
-def duplicate_groups(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame:
-    """One row per document: doc_id, keep_id, group_size, kept and the SHA-256 of its compared text.
-
-    A null text counts as empty, and empty texts are copies of each other.
-    ``kept`` is true for the owner's row.  Rows that repeat a ``doc_id`` with the
-    same text count as copies too; all of them carry the same answer.  A null
-    ``doc_id`` sorts after every other.  Only doc_id and text are read.
-    """
+def distinct_texts(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame:
+    """One row per distinct text: SHA-256 and bytes as compared, its owner's code points and id, and how many copies."""
     common.prepare(docs)
-    texts = docs.select("doc_id", "text")
     last = 1 << 63
 
     def rows(found: Iterator, with_text: bool) -> Iterator:
@@ -183,6 +176,24 @@ def duplicate_groups(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame
                 trie.add(text, (-points, last if owner is None else owner, copies))
         yield from rows(trie.owners(), False)
 
+    distinct = "text_sha256 string, n_bytes long, points long, owner long, copies long"
+    return (
+        docs.select("doc_id", "text")
+        .mapInArrow(merge_task, distinct + ", text binary")
+        .repartition("n_bytes", "text_sha256")
+        .mapInArrow(merge_all, distinct)
+    )
+
+
+def duplicate_groups(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame:
+    """One row per document: doc_id, keep_id, group_size, kept and the SHA-256 of its compared text.
+
+    A null text counts as empty, and empty texts are copies of each other.
+    ``kept`` is true for the owner's row.  Rows that repeat a ``doc_id`` with the
+    same text count as copies too; all of them carry the same answer.  A null
+    ``doc_id`` sorts after every other.  Only doc_id and text are read.
+    """
+
     def digests(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
@@ -190,13 +201,8 @@ def duplicate_groups(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame
             found = [hashlib.sha256(_normal(t)).hexdigest() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.string())], ["doc_id", "sha"])
 
-    distinct = "text_sha256 string, n_bytes long, points long, owner long, copies long"
-    owners = (
-        texts.mapInArrow(merge_task, distinct + ", text binary")
-        .repartition("n_bytes", "text_sha256")
-        .mapInArrow(merge_all, distinct)
-    )
-    members = texts.mapInArrow(digests, "doc_id long, sha string")
+    owners = distinct_texts(docs, trie_bytes)
+    members = docs.select("doc_id", "text").mapInArrow(digests, "doc_id long, sha string")
     return members.join(owners, members["sha"] == owners["text_sha256"]).select(
         "doc_id",
         F.col("owner").alias("keep_id"),
@@ -208,4 +214,7 @@ def duplicate_groups(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents without exact copies, all columns kept: one row for each distinct text."""
-    return common.keep_documents(docs, duplicate_groups(docs).where("kept").select("doc_id"))
+    text = F.coalesce("text", F.lit(""))
+    digest = F.sha2(F.translate(text, DROPPED_BYTES.decode(), ""), 256)
+    owners = distinct_texts(docs).select("owner", "text_sha256", "points")
+    return common.keep_documents(docs, [F.col("doc_id"), digest, F.char_length(text)], owners)

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkrec.llm import common
 from linkrec.llm.ngram_model import SYMBOLS, add_counts, count_grams, count_levels, interpolated, text_blocks, text_sums
@@ -83,8 +84,8 @@ def train(docs: DataFrame, trusted: DataFrame, documents: int = TRAINING_DOCUMEN
     return number.astype(np.int32), -np.log(p).astype(np.float32)
 
 
-def surprise(docs: DataFrame, model: tuple) -> DataFrame:
-    """Per document: doc_id, lang, its bytes, and the model's loss on them in nats."""
+def surprise(docs: DataFrame, model: tuple, kept: list[str]) -> DataFrame:
+    """Per document: the columns ``kept``, its ``_bytes``, and the model's ``_loss`` on them in nats."""
     spark = common.prepare(docs)
     sent = spark.sparkContext.broadcast(model)
 
@@ -100,49 +101,56 @@ def surprise(docs: DataFrame, model: tuple) -> DataFrame:
                 at = (number[grams >> 16] * size + number[grams >> 8 & 255]) * size + number[grams & 255]
                 losses.append(text_sums(loss.ravel()[at], lengths))
                 sizes.append(lengths)
-            columns = [batch.column("doc_id"), batch.column("lang"), pa.array(np.concatenate(sizes))]
-            columns.append(pa.array(np.concatenate(losses)))
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", "n_bytes", "loss"])
+            columns = [*[batch.column(n) for n in kept], pa.array(np.concatenate(sizes)), pa.array(np.concatenate(losses))]
+            yield pa.RecordBatch.from_arrays(columns, [*kept, "_bytes", "_loss"])
 
-    return docs.select("doc_id", "lang", "text").mapInArrow(scored, "doc_id long, lang string, n_bytes long, loss double")
+    added = [T.StructField("_bytes", T.LongType()), T.StructField("_loss", T.DoubleType())]
+    schema = T.StructType([*docs.select(kept).schema, *added])
+    return docs.select(list(dict.fromkeys([*kept, "text"]))).mapInArrow(scored, schema)
 
 
-def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per document: doc_id, lang, perplexity (per byte), its language's limit, and ``accepted``.
-
-    A language with no trusted document, or a null one, takes the limit of all
-    trusted documents together.  An empty or null text has no perplexity and is
-    rejected.  Without any trusted document everything with text is accepted.
-    Rows that repeat a ``doc_id`` are each judged.
-    """
+def _judged(docs: DataFrame, labels: DataFrame, kept: list[str]) -> DataFrame:
+    """Per document: the columns ``kept``, which include doc_id and lang, and all that ``judge`` tells of it."""
     trusted = trusted_ids(labels)
-    rows = common.stored(surprise(docs, train(docs, trusted)), "surprise")
-    known = rows.join(trusted, "doc_id", "left_semi").where("n_bytes > 0")
-    per_byte = (F.sum("loss") / F.sum("n_bytes")).alias("usual")
-    overall = known.agg(per_byte).first()["usual"] or 0.0
+    rows = common.stored(surprise(docs, train(docs, trusted), kept), "surprise")
+    known = rows.select("doc_id", "lang", "_bytes", "_loss").join(trusted, "doc_id", "left_semi").where("_bytes > 0")
+    per_byte = (F.sum("_loss") / F.sum("_bytes")).alias("_usual")
+    overall = known.agg(per_byte).first()["_usual"] or 0.0
     usual = known.where("lang IS NOT NULL").groupBy("lang").agg(per_byte)
 
     def with_score(table: DataFrame) -> DataFrame:
-        mean = F.coalesce("usual", F.lit(float(overall)))
-        score = (F.col("loss") + PRIOR_BYTES * mean) / (F.col("n_bytes") + PRIOR_BYTES)
-        return table.join(usual, "lang", "left").withColumn("score", score)
+        mean = F.coalesce("_usual", F.lit(float(overall)))
+        score = (F.col("_loss") + PRIOR_BYTES * mean) / (F.col("_bytes") + PRIOR_BYTES)
+        # A row per language: sent to the documents, which may hold whole texts and are not shuffled.
+        return table.join(F.broadcast(usual), "lang", "left").withColumn("_score", score)
 
-    quantile = F.percentile_approx("score", F.lit(QUANTILE), F.lit(10_000))
+    quantile = F.percentile_approx("_score", F.lit(QUANTILE), F.lit(10_000))
     scored = with_score(known)
-    limits = scored.where("lang IS NOT NULL").groupBy("lang").agg(quantile.alias("limit"))
+    limits = scored.where("lang IS NOT NULL").groupBy("lang").agg(quantile.alias("_limit"))
     any_limit = scored.agg(quantile).first()[0]
-    limit = F.coalesce("limit", F.lit(any_limit).cast("double"))
-    accepted = (F.col("n_bytes") > 0) & F.coalesce(F.exp("score") <= F.exp(limit) * MARGIN, F.lit(True))
-    return with_score(rows).join(limits, "lang", "left").select(
-        "doc_id",
-        "lang",
-        F.when(F.col("n_bytes") > 0, F.exp(F.col("loss") / F.col("n_bytes"))).alias("perplexity"),
-        (F.exp(limit) * MARGIN).alias("limit"),
-        accepted.alias("accepted"),
-        F.exp("score").alias("judged"),
+    limit = F.coalesce("_limit", F.lit(any_limit).cast("double"))
+    accepted = (F.col("_bytes") > 0) & F.coalesce(F.exp("_score") <= F.exp(limit) * MARGIN, F.lit(True))
+    return with_score(rows).join(F.broadcast(limits), "lang", "left").select(
+        *kept,
+        F.when(F.col("_bytes") > 0, F.exp(F.col("_loss") / F.col("_bytes"))).alias("_perplexity"),
+        (F.exp(limit) * MARGIN).alias("_limit"),
+        accepted.alias("_accepted"),
+        F.exp("_score").alias("_judged"),
     )
 
 
+def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per document: doc_id, lang, perplexity (per byte), its language's limit, and ``accepted``.
+
+    A language with no trusted document, or a null one, takes the limit of all
+    trusted documents together.  An empty or null text has no perplexity and is
+    rejected.  Without any trusted document everything with text is accepted.
+    Rows that repeat a ``doc_id`` are each judged.
+    """
+    rows = _judged(docs, labels, ["doc_id", "lang"])
+    return rows.toDF("doc_id", "lang", "perplexity", "limit", "accepted", "judged")
+
+
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier accepts, all columns kept."""
-    return common.keep_documents(docs, judge(docs, labels).where("accepted").select("doc_id"))
+    """The documents that the classifier accepts, all columns kept; rows that repeat a ``doc_id`` are each judged."""
+    return _judged(docs, labels, docs.columns).where("_accepted").select(docs.columns)

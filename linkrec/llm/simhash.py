@@ -16,8 +16,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkrec.llm import common
 from linkrec.llm.components import smallest_in_component
@@ -170,12 +171,13 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Per document its 64-bit SimHash, as a signed long in column ``word``.
+    """Per document its 64-bit SimHash, as a signed long in column ``word``, in place of its text.
 
     Only A-Z are lower-cased.  A text with fewer words than a shingle is one
     shingle; one without words, or null, has fingerprint zero.
     """
     common.prepare(docs)
+    names = [name for name in docs.columns if name != "text"]
 
     def batches_of(batches: Iterator) -> Iterator:
         import numpy as np
@@ -184,9 +186,9 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
         for batch in batches:
             found = [fingerprint(t, shingle_words) for t in batch.column("text").to_pylist()]
             words = pa.array(np.array(found, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), words], ["doc_id", "word"])
+            yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], words], [*names, "word"])
 
-    return docs.select("doc_id", "text").mapInArrow(batches_of, "doc_id long, word long")
+    return docs.mapInArrow(batches_of, T.StructType([*docs.select(names).schema, T.StructField("word", T.LongType())]))
 
 
 def near_links(words: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -231,6 +233,14 @@ def near_links(words: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     )
 
 
+def components(rows: DataFrame, least: Column, max_bits: int) -> DataFrame:
+    """Per distinct fingerprint: ``word``, its ``component``, and the aggregate ``least`` of its rows as ``_least``."""
+    groups = common.stored(smallest_in_component(near_links(rows, max_bits)), "groups")
+    # Copies share a fingerprint, so the smallest id is first taken for each of those.
+    joined = rows.groupBy("word").agg(least.alias("_least")).join(groups, F.col("word") == F.col("node"), "left")
+    return joined.select("word", "_least", F.coalesce("component", "word").alias("component"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
@@ -241,12 +251,8 @@ def near_duplicate_groups(
     that repeat a ``doc_id`` are each returned; a null one names a component only
     if nothing else is in it.
     """
-    rows = common.stored(fingerprints(docs, shingle_words), "fingerprints")
-    groups = common.stored(smallest_in_component(near_links(rows, max_bits)), "groups")
-    # Copies share a fingerprint, so the smallest id is first taken for each of those.
-    least = rows.groupBy("word").agg(F.min("doc_id").alias("_least"))
-    joined = least.join(groups, F.col("word") == F.col("node"), "left")
-    joined = joined.select("word", "_least", F.coalesce("component", "word").alias("component"))
+    rows = common.stored(fingerprints(docs.select("doc_id", "text"), shingle_words), "fingerprints")
+    joined = components(rows, F.min("doc_id"), max_bits)
     names = joined.groupBy(F.col("component").alias("_name")).agg(F.min("_least").alias("component_id"))
     named = joined.join(names, F.col("component") == F.col("_name")).select(F.col("word").alias("_word"), "component_id")
     return rows.join(named, F.col("word") == F.col("_word")).select(
@@ -258,5 +264,10 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id, all columns kept."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    return common.keep_documents(docs, groups.where("doc_id <=> component_id").select("doc_id"))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    texts = docs.select("doc_id", "text", digest.alias("text_sha256"))
+    rows = common.stored(fingerprints(texts, shingle_words), "fingerprints")
+    # A null id comes last; among rows that share an id, the digest decides.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_sha256"))
+    owners = components(rows, first, max_bits).groupBy("component").agg(F.min("_least").alias("_least"))
+    return common.keep_documents(docs, [F.col("doc_id"), digest], owners.select("_least.doc_id", "_least.text_sha256"))

@@ -4,8 +4,9 @@ import re
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from linkrec.llm import exact_dedup, repeated_text, simhash
+from linkrec.llm import exact_dedup, quality, repeated_text, simhash
 
 WORDS = "river stone cloud paper green table under window seven letter copper garden".split()
 DOCS = "doc_id long, text string, owner string, word string"
@@ -105,6 +106,24 @@ def test_repeated_strings_match_brute_force(spark):
         assert (bytes(r.kept), r.n_removed, r.n_spans) == (kept, covered.sum(), (np.diff(covered) == 1).sum()), r.doc_id
 
 
+def test_different_texts_with_null_or_repeated_ids_all_stay(spark):
+    r = random.Random(12)
+    texts = [" ".join("".join(r.choice("abcdefgh") for _ in range(5)) for _ in range(60)) for _ in range(6)]
+    ids = [None, None, None, 7, 7, 8]
+    rows = list(zip(ids, texts)) + [(None, texts[0]), (7, texts[3]), (9, texts[5])]
+    docs = spark.createDataFrame(rows + [(None, texts[1].replace(" ", "  "))], "doc_id long, text string")
+    labels = spark.createDataFrame([(8, 1, None)], "doc_id long, quality int, toxic int")
+    for drop in (exact_dedup.drop_exact_duplicates, simhash.drop_near_duplicates):
+        left = [(x.doc_id, " ".join(x.text.split())) for x in drop(docs).collect()]
+        assert sorted(left, key=str) == sorted(zip(ids, texts), key=str)
+    longest = {x.text for x in exact_dedup.drop_exact_duplicates(docs).collect()}
+    assert texts[1].replace(" ", "  ") in longest
+    judged = docs.withColumn("lang", F.lit("en"))
+    accepted = quality.judge(judged, labels).where("accepted").count()
+    assert quality.accepted_documents(judged, labels.limit(0)).count() == docs.count()
+    assert quality.accepted_documents(judged, labels).count() == accepted
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert exact_dedup.duplicate_groups(docs).count() == 0
