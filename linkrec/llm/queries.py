@@ -13,7 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrec import session
-from linkrec.llm import chat, exact_dedup, lm_scoring, mixing, neighbours, packing, quality, repeated_text, simhash, token_file
+from linkrec.llm import (
+    chat,
+    decontamination,
+    exact_dedup,
+    lm_scoring,
+    mixing,
+    neighbours,
+    packing,
+    phrases,
+    quality,
+    repeated_text,
+    simhash,
+    token_file,
+    whitening,
+)
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -81,6 +95,44 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in items of the benchmark, and in which."""
+    marked = decontamination.mark_test_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    items, n_hit = F.col("found")["items"], decontamination.n_hit()
+    return marked.select(
+        "doc_id",
+        F.col("found")["n_words"].cast("long").alias("n_words"),
+        n_hit.alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the 32 leading directions of all vectors, a row per component.
+
+    ``deviation`` is null where it needs more than 64 bits; ``deviation_exact`` has all digits.
+    """
+    white = whitening.whiten(_table(spark, data_dir, "embeddings"))
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "value")
+    return white.select("*", each).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("value.whitened").alias("whitened"),
+        F.col("value.explained").alias("explained"),
+        "identity_error",
+        F.col("deviation").alias("deviation_exact"),
+    )
+
+
+def phrase_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of two or three words that belong together most closely, 2,000 for each language."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations given as one row per turn, and digest what is read back from the result.
 
