@@ -11,14 +11,17 @@ A node whose whole flow comes in by one edge and leaves by one edge lies inside
 longer phrase.  Such unary nodes are compacted, so a licence line or a quotation is one
 path.  Paths say which shorter phrases are parts of longer ones.
 
-Only counting full runs touches the whole corpus; Spark adds equal runs up before it
-shuffles them.  All later steps work on phrases that occur often enough.
+Only counting runs touches the whole corpus; equal runs are added up before they are
+shuffled.  All later steps work on phrases that occur often enough.
 """
 
 from __future__ import annotations
 
-import string
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,11 +32,20 @@ LEAST_COUNT = 10
 # A phrase goes if a longer one has at least this percentage of its count.
 COVERED_PERCENT = 50
 TOP = 2000
-PIECE_ENDS = r"[.,;:!?\x0A-\x0D]"
+PIECE_ENDS = b".,;:!?\x0A\x0B\x0C\x0D"
+# Text whose runs are counted at once: about 60 bytes of memory for each.
+SLICE_BYTES = 1 << 20
 # Parts of each language that are ranked by themselves before the last ranking.
 RANK_PARTS = 64
 
+# A node with more than this share of all runs is spread over so many parts.
+BUSY_SHARE = 0.001
+BUSY_PARTS = 64
+SAMPLE_DOCUMENTS = 2000
+
 _COUNT = "decimal(38,0)"
+# A-Z as lower case, a line feed for every sign that ends a piece, a space for a tab.
+_PLAIN = bytes(0x0A if b in PIECE_ENDS else 0x20 if b == 0x09 else b for b in bytes(range(256)).lower())
 
 
 def _words(phrase: str | Column) -> Column:
@@ -42,28 +54,122 @@ def _words(phrase: str | Column) -> Column:
     return F.size(F.split(column, " "))
 
 
-def _head(phrase: str, words) -> Column:
+def _head(phrase: str, words: int) -> Column:
     return F.substring_index(phrase, " ", words)
 
 
-def count_runs(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
-    """Rows (lang, phrase, n): how often each run of words opens with a word and goes on as far as it can."""
-    lower = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    pieces = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.explode(F.split(lower, PIECE_ENDS)).alias("piece"))
-    words = pieces.select("lang", F.filter(F.split("piece", r"[\x20\x09]+"), lambda w: w != "").alias("words"))
-    runs = F.transform("words", lambda w, i: F.concat_ws(" ", w, *[F.get("words", i + k) for k in range(1, longest)]))
-    return words.select("lang", F.explode(runs).alias("phrase")).groupBy("lang", "phrase").agg(F.count(F.lit(1)).alias("n"))
+def _read_runs(text: bytes, owners: np.ndarray, longest: int) -> tuple[np.ndarray, pa.Array]:
+    """The runs of some texts, and the owner of each.
+
+    In ``text`` words are parted by spaces, and every piece ends in a line feed.
+    ``owners`` has a number for each piece.
+    """
+    codes = np.frombuffer(text, np.uint8)
+    ends_piece = codes == 0x0A
+    letters = ~(ends_piece | (codes == 0x20))
+    border = np.diff(letters.astype(np.int8), prepend=0, append=0)
+    starts, ends = np.flatnonzero(border == 1), np.flatnonzero(border == -1)
+    offsets = np.append(0, np.cumsum(ends - starts)).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(codes[letters]))
+    piece = np.cumsum(ends_piece)[starts]
+    columns = [words]
+    for k in range(1, min(longest, len(words))):
+        after = pa.concat_arrays([words[k:], pa.nulls(k, pa.string())])
+        same = np.append(piece[k:] == piece[:-k], np.zeros(k, bool))
+        columns.append(pc.if_else(pa.array(same), after, pa.scalar(None, pa.string())))
+    runs = pc.binary_join_element_wise(*columns, " ", null_handling="skip") if len(words) else words
+    return owners[piece], runs
+
+
+def read_runs(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
+    """Rows (lang, phrase, n): the runs that open with each word and go on as far as they can.
+
+    Equal runs are added up for each slice of text only, so a run comes in many rows.
+    """
+    common.prepare(docs)
+
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[str, bytes]]]:
+        """Texts as (language, text with one sign for all piece ends), about ``SLICE_BYTES`` at a time."""
+        held, size = [], 0
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
+                text = text.translate(_PLAIN) + b"\n"
+                at = 0
+                while at < len(text):
+                    # Long texts are cut where a piece ends.
+                    end = text.find(b"\n", at + SLICE_BYTES - 1) + 1 or len(text)
+                    held.append((lang, text[at:end]))
+                    size, at = size + end - at, end
+                    if size >= SLICE_BYTES:
+                        yield held
+                        held, size = [], 0
+        if held:
+            yield held
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in slices(batches):
+            langs = sorted({lang for lang, _ in held})
+            pieces = np.array([text.count(b"\n") for _, text in held])
+            owners = np.repeat(np.array([langs.index(lang) for lang, _ in held], np.int32), pieces)
+            owner, runs = _read_runs(b"".join(text for _, text in held), owners, longest)
+            counted = pa.table({"lang": owner, "phrase": runs}).group_by(["lang", "phrase"]).aggregate([([], "count_all")])
+            # Sorted phrases take less room in the shuffle.
+            counted = counted.sort_by([("lang", "ascending"), ("phrase", "ascending")]).combine_chunks()
+            names = pa.array(langs, pa.string()).take(counted["lang"].combine_chunks())
+            columns = {"lang": names, "phrase": counted["phrase"], "n": counted["count_all"]}
+            yield from pa.table(columns).to_batches(max_chunksize=100_000)
+
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInArrow(count, "lang string, phrase string, n long")
+
+
+def _busy_nodes(docs: DataFrame, longest: int) -> list[str]:
+    """Nodes that hold a large share of the runs in a sample, each after its language: at most ``1 / BUSY_SHARE``.
+
+    They only decide how rows are spread over tasks, so the sample cannot change a result.
+    """
+    sample = docs.sample(min(1.0, SAMPLE_DOCUMENTS / max(docs.count(), 1)), seed=0)
+    node = F.concat_ws(" ", "lang", _head("phrase", longest - 1)).alias("node")
+    nodes = common.stored(read_runs(sample, longest).groupBy(node).agg(F.sum("n").alias("n")), "busy-nodes")
+    total = nodes.agg(F.sum("n")).first()[0] or 0
+    return [r["node"] for r in nodes.where(F.col("n") > total * BUSY_SHARE).collect()]
 
 
-def phrase_counts(runs: DataFrame, longest: int = LONGEST) -> list[DataFrame]:
-    """Counts of all phrases of ``longest`` words, of one word fewer, and so on down to single words.
+def graph(docs: DataFrame, longest: int = LONGEST, least_count: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
+    """The edges that occur often enough, and the flow of all nodes: two tables (lang, phrase, n).
 
-    Each table also carries the shorter runs from piece ends, which the next one adds to the flow.
+    All edges that leave a node meet in one task, so the corpus is shuffled once; busy
+    nodes are spread over several.  A node whose flow is known to stay below
+    ``least_count`` is cut to one word fewer, which is all that its count is still needed for.
+    """
+    node = _head("phrase", longest - 1)
+    busy = F.concat_ws(" ", "lang", node).isin(_busy_nodes(docs, longest))
+    spread = F.when(busy, F.pmod(F.xxhash64("phrase"), F.lit(BUSY_PARTS)) + 1).otherwise(0)
+    place = ["lang", "node", "part"]
+    # Dealt by the two expressions themselves, so their values are not shuffled with the runs.
+    runs = read_runs(docs, longest).repartition("lang", node, spread)
+    runs = runs.select("lang", node.alias("node"), spread.alias("part"), "phrase", "n")
+    counted = runs.groupBy(*place, "phrase").agg(F.sum("n").alias("n"))
+    flow, is_edge = F.lit(None).cast("string"), (F.col("n") >= least_count) & (_words("phrase") == longest)
+    each = F.explode(F.when(is_edge, F.array(flow, "phrase")).otherwise(F.array(flow))).alias("edge")
+    nodes = counted.select(*place, "n", each).groupBy(*place, "edge").agg(F.sum("n").alias("n"))
+    rare = (F.col("part") == 0) & (F.col("n") < least_count)
+    name = F.when(rare, _head("node", max(1, longest - 2))).otherwise(F.col("node"))
+    rows = nodes.select("lang", F.coalesce("edge", name).alias("phrase"), F.col("edge").isNotNull().alias("is_edge"), "n")
+    rows = rows.groupBy("lang", "phrase", "is_edge").agg(F.sum("n").alias("n"))
+    rows = common.stored(rows, "phrase-graph")
+    return rows.where("is_edge").drop("is_edge"), rows.where("not is_edge").drop("is_edge")
+
+
+def phrase_counts(edges: DataFrame, flow: DataFrame, longest: int = LONGEST) -> list[DataFrame]:
+    """Counts of phrases of ``longest`` words, of one word fewer, and so on down to single words.
+
+    The flow of each table, with the shorter runs from piece ends, gives the next.
     """
-    levels = [runs]
-    for words in range(longest - 1, 0, -1):
-        flow = levels[-1].groupBy("lang", _head("phrase", words).alias("phrase")).agg(F.sum("n").alias("n"))
-        levels.append(common.stored(flow, f"phrases-{words}"))
+    levels = [edges, flow]
+    for words in range(longest - 2, 0, -1):
+        shorter = levels[-1].groupBy("lang", _head("phrase", words).alias("phrase")).agg(F.sum("n").alias("n"))
+        levels.append(common.stored(shorter, f"phrases-{words}"))
     return [level.where(_words("phrase") == longest - k) for k, level in enumerate(levels)]
 
 
@@ -133,12 +239,11 @@ def collocations(
     ``docs`` needs ``text`` and ``lang``; other columns and repeated ids do not matter, and
     repeated rows count again.  A null text is empty, a null language is ``und``.  Equal
     scores go by count, then by the phrase's bytes.  All arithmetic is exact up to counts of
-    10¹⁶.  A very long text is one row of its task; texts without words give no rows.
+    10¹⁶.  A very long text is read piece by piece; texts without words give no rows.
     """
     if longest < 2:
         raise ValueError("a phrase has at least two words")
-    runs = common.stored(count_runs(docs, longest), "word-runs")
-    levels = phrase_counts(runs, longest)
+    levels = phrase_counts(*graph(docs, longest, least_count), longest)
     totals = levels[-1].groupBy("lang").agg(F.sum("n").alias("total"))
     frequent = levels[0]
     for level in levels[1:]:

@@ -52,7 +52,9 @@ def _docs(seed=2):
 
 
 @pytest.mark.parametrize("longest,least,top", [(3, 10, 2000), (3, 3, 20), (4, 4, 2000), (2, 5, 2000)])
-def test_collocations_equal_brute_force(spark, longest, least, top):
+@pytest.mark.parametrize("busy", [0.001, 2])
+def test_collocations_equal_brute_force(spark, monkeypatch, busy, longest, least, top):
+    monkeypatch.setattr(phrases, "BUSY_SHARE", busy)
     docs = _docs()
     frame = spark.createDataFrame([(None, text, lang, "x") for text, lang in docs], DOCS)
     got = sorted(tuple(r) for r in phrases.collocations(frame, longest=longest, least_count=least, top=top).collect())
@@ -62,9 +64,8 @@ def test_collocations_equal_brute_force(spark, longest, least, top):
 
 def test_fixed_phrases_become_one_path(spark):
     frame = spark.createDataFrame([(1, text, lang, "x") for text, lang in _docs()], DOCS)
-    runs = phrases.count_runs(frame).cache()
-    levels = phrases.phrase_counts(runs)
-    paths = phrases.compact_paths(levels[0].where("n >= 5"), levels[1].where("n >= 5")).collect()
+    edges, nodes, _ = phrases.phrase_counts(*phrases.graph(frame, least_count=5))
+    paths = phrases.compact_paths(edges, nodes).collect()
     whole = [r.path for r in paths if "licence" in r.path]
     assert whole and all(path == "the made up licence line of this test goes on and on" or path.startswith("the made up licence") for path in whole)
     assert len(whole) == len({r.lang for r in paths if "licence" in r.path})
