@@ -98,3 +98,17 @@ def attach_responses(responses: DataFrame, requests: DataFrame) -> DataFrame:
 def unmatched_responses(responses: DataFrame, requests: DataFrame) -> DataFrame:
     """Landed rows whose URL equals no request URL; kept for a later round."""
     return responses.join(requests.select("url"), "url", "left_anti")
+
+
+def open_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Requests that no landed page with any content answers, with their past attempts.
+
+    ``attempts`` counts distinct ``fetch_seq``, so a page that landed twice is one attempt.
+    """
+    tried = responses.groupBy("url").agg(
+        F.countDistinct("fetch_seq").alias("attempts"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.bool_or(F.coalesce(F.length("body") > 0, F.lit(False))).alias("answered"),
+    )
+    waiting = requests.join(tried, "url", "left").where(~F.coalesce("answered", F.lit(False)))
+    return waiting.select("kind", "url", "post_id", "is_up", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), "last_fetched_at")

@@ -74,6 +74,27 @@ def _matrix(table) -> np.ndarray:
     return values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(values), -1)
 
 
+def best_of(scores: np.ndarray, item_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column numbers of the k highest scores of each row, equal ones by the smaller id; -inf never counts."""
+    keep = min(k, scores.shape[1])
+    cut = np.partition(scores, -keep, axis=1)[:, -keep]
+    row, item = np.nonzero((scores >= cut[:, None]) & (scores > -np.inf))
+    order = np.lexsort((item_ids[item], -scores[row, item], row))
+    row, item = row[order], item[order]
+    best = np.arange(len(row)) - np.searchsorted(row, row) < keep
+    return row[best], item[best]
+
+
+def _hide_known(scores: np.ndarray, known, item_ids: np.ndarray) -> None:
+    """Take the posts that a user knows out of the choice; ``known`` has a list of ids, or null, per row."""
+    sizes = np.diff(known.offsets.to_numpy())
+    rows, posts = np.repeat(np.arange(len(known)), sizes), known.flatten().to_numpy()
+    order = np.argsort(item_ids)
+    at = np.minimum(np.searchsorted(item_ids, posts, sorter=order), len(order) - 1)
+    here = item_ids[order[at]] == posts
+    scores[rows[here], order[at[here]]] = -np.inf
+
+
 def _best_in_block(users, items, k: int):
     """The k best items of one block for each user of one block, equal scores by the smaller post id."""
     names = ["user_id", "post_id", "score"]
@@ -81,15 +102,13 @@ def _best_in_block(users, items, k: int):
     found = []
     if len(user_ids) and len(item_ids):
         user_matrix, item_matrix = _matrix(users), _matrix(items)
+        known = users["known"].combine_chunks() if "known" in users.column_names else None
         for start in range(0, len(user_ids), USER_CHUNK):
             scores = _exact_scores(user_matrix[start : start + USER_CHUNK], item_matrix)
-            keep = min(k, scores.shape[1])
-            cut = np.partition(scores, -keep, axis=1)[:, -keep]
-            row, item = np.nonzero(scores >= cut[:, None])
-            order = np.lexsort((item_ids[item], -scores[row, item], row))
-            row, item = row[order], item[order]
-            best = np.arange(len(row)) - np.searchsorted(row, row) < keep
-            found.append((user_ids[start + row[best]], item_ids[item[best]], scores[row[best], item[best]]))
+            if known is not None:
+                _hide_known(scores, pa.concat_arrays([known[start : start + USER_CHUNK]]), item_ids)
+            row, item = best_of(scores, item_ids, k)
+            found.append((user_ids[start + row], item_ids[item], scores[row, item]))
     columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, int), np.zeros(0, int), np.zeros(0)]
     return pa.table([pa.array(c) for c in columns], names=names)
 
@@ -100,6 +119,7 @@ def recommend_all(
     k: int = 10,
     user_block: int = USER_BLOCK,
     item_block: int = ITEM_BLOCK,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """The k best items for every user id: ``user_id, position, post_id, score``.
 
@@ -109,19 +129,28 @@ def recommend_all(
     them and passes on k items per user.  A last top k per user merges those.
     Equal scores are ordered by the smaller post id.  Nothing but the two row
     counts reaches the driver.
+
+    Pairs (user_id, post_id) in ``known`` are left out of the lists.  Each block of
+    users gets only the known posts of the item block that it meets.
     """
     ship_package(user_factors.sparkSession)
     counts = [max(1, -(-t.count() // size)) for t, size in ((user_factors, user_block), (item_factors, item_block))]
 
+    def block(column: str, blocks: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(blocks)).cast("int")
+
     def dealt(table: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        block = F.pmod(F.xxhash64("id"), F.lit(own_blocks)).cast("int")
         every = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
-        row = table.select(F.col("id").cast("long").alias("id"), "features", block.alias(own))
-        return row.withColumn(other, every).groupBy("__users", "__items")
+        row = table.select(F.col("id").cast("long").alias("id"), "features", block("id", own_blocks).alias(own))
+        return row.withColumn(other, every)
 
     users = dealt(user_factors, "__users", counts[0], "__items", counts[1])
     items = dealt(item_factors, "__items", counts[1], "__users", counts[0])
-    pairs = users.cogroup(items).applyInArrow(
+    if known is not None:
+        pairs = known.select(F.col("user_id").cast("long").alias("id"), F.col("post_id").cast("long").alias("post_id"))
+        lists = pairs.groupBy("id", block("post_id", counts[1]).alias("__items")).agg(F.collect_set("post_id").alias("known"))
+        users = users.join(lists, ["id", "__items"], "left").withColumn("known", F.coalesce("known", F.array().cast("array<long>")))
+    pairs = users.groupBy("__users", "__items").cogroup(items.groupBy("__users", "__items")).applyInArrow(
         lambda u, i: _best_in_block(u, i, k), "user_id long, post_id long, score double"
     )
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("post_id").asc())

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkrec import schemas
 
@@ -43,6 +44,67 @@ def reduce_log(log: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def key_of(kind: str) -> tuple[str, ...]:
+    return _KINDS[kind][0]
+
+
+def _write_struct(kind: str) -> Column:
+    """A write without its key, compared in the order that decides which write wins."""
+    return F.struct("fetch_seq", *_layout(kind)[1])
+
+
+def merged_with_history(stored: DataFrame, writes: DataFrame, kind: str, history: bool) -> DataFrame:
+    """Current rows after a merge; with ``history`` also the write before it and whether the row changed.
+
+    Both inputs carry ``fetch_seq``.  A row is a change if it is new, or if any column
+    but ``fetch_seq`` differs.
+    """
+    if not history:
+        return upsert(stored, writes, kind)
+    key, order, columns = _layout(kind)
+    both = stored.withColumn("_old", F.lit(True)).unionByName(writes.withColumn("_old", F.lit(False)))
+    write = _write_struct(kind)
+    pairs = both.groupBy(*key).agg(F.max(write).alias("after"), F.max(F.when(F.col("_old"), write)).alias("before"))
+    payload = [F.struct(*[F.col(f"{side}.{c}") for c in order]) for side in ("before", "after")]
+    changed = F.col("before").isNull() | ~payload[0].eqNullSafe(payload[1])
+    values = [F.col(c) if c in key else F.col(f"after.{c}").alias(c) for c in columns]
+    return pairs.select(*values, F.col("after.fetch_seq").alias("fetch_seq"), "before", "after", changed.alias("is_change"))
+
+
+def change_schema(kind: str) -> T.StructType:
+    """Columns of a store's list of changes: label, key, and the write before and after."""
+    key, order, _ = _layout(kind)
+    fields = {f.name: f for f in schemas.LOG_SCHEMAS[kind]}
+    write = T.StructType([fields[c] for c in ("fetch_seq", *order)])
+    return T.StructType(
+        [T.StructField("label", T.StringType()), *[fields[c] for c in key], T.StructField("before", write), T.StructField("after", write)]
+    )
+
+
+def net_changes(changes: DataFrame, kind: str, ignore: tuple[str, ...] = ()) -> DataFrame:
+    """What all merges of one label did to each key together: label, key, ``is_new``, before and after.
+
+    Rows that end as they began, apart from ``fetch_seq`` and the columns in ``ignore``,
+    are left out.  A change that is listed twice counts once.
+    """
+    key, order, _ = _layout(kind)
+    # Later writes are greater, so the first state is the smallest and the last one the greatest.
+    ends = changes.groupBy("label", *key).agg(
+        F.bool_or(F.col("before").isNull()).alias("is_new"), F.min("before").alias("before"), F.max("after").alias("after")
+    )
+
+    def shown(side: str) -> Column:
+        columns = [c for c in order if c not in ignore]
+        return F.struct(*[normalize_tag_array(F.col(f"{side}.{c}")).alias(c) if c == "tags" else F.col(f"{side}.{c}") for c in columns])
+
+    return ends.where(F.col("is_new") | ~shown("before").eqNullSafe(shown("after")))
+
+
+def readable(rows: DataFrame, kind: str) -> DataFrame:
+    """Reduced rows as users read them: the tags of posts in order and once each."""
+    return rows.withColumn("tags", normalize_tag_array(F.col("tags"))) if kind == "posts" else rows
+
+
 def normalize_tag_array(tags: Column) -> Column:
     """Drop empty and NULL labels and repeats, then sort by binary order."""
     return F.array_sort(F.array_distinct(F.filter(tags, lambda t: t.isNotNull() & (t != ""))))
@@ -50,7 +112,7 @@ def normalize_tag_array(tags: Column) -> Column:
 
 def current_posts(log: DataFrame) -> DataFrame:
     """One row per post, tags normalised; ``fetch_seq`` is kept for later merges."""
-    return reduce_log(log, "posts").withColumn("tags", normalize_tag_array(F.col("tags")))
+    return readable(reduce_log(log, "posts"), "posts")
 
 
 def current_comments(log: DataFrame) -> DataFrame:

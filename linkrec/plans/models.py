@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrec.operators import ratings as rt
-from linkrec.operators import scoring, tables, users
+from linkrec.operators import scoring, similarity, tables, users
 from linkrec.plans import recommender as rec
 from linkrec.session import new_work_path
 from linkrec.sources.read import read_table
@@ -99,6 +99,31 @@ def recommend_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     return rec.recommend_for_users(user_factors, item_factors, dictionary, k)
 
 
+def recommend_for_users(spark: SparkSession, data_dir: str, names: DataFrame | None = None, k: int = 10) -> DataFrame:
+    """The k best posts for each of some names: a table ``username``, or by default all known submitters of posts.
+
+    A given name that the dictionary lacks is an error that says where all missing names are listed.
+    """
+    user_factors, item_factors, dictionary = _model(spark, data_dir)
+    if names is None:
+        authors = tables.scan_posts(read_table(spark, data_dir, "post_log")).select(F.col("author").alias("username"))
+        names = authors.join(dictionary.select("username"), "username", "left_semi")
+    chosen = users.encode_users(names.select("username").distinct(), dictionary)
+    return rec.recommend_for_users(user_factors, item_factors, chosen, k)
+
+
+def recommend_for_new_voters(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten best posts for voters who came after the saved model, from their own votes."""
+    _, item_factors, dictionary = _model(spark, data_dir)
+    return rec.recommend_for_new_voters(_votes(spark, data_dir), dictionary, item_factors, k)
+
+
+def similar_posts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten posts most alike to each post of the saved model, by the cosine of their vectors."""
+    alike = similarity.most_similar(read_table(spark, data_dir, "item_factors"), k)
+    return alike.select(F.col("id").alias("post_id"), "position", F.col("other").alias("similar_post_id"), "similarity")
+
+
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the catalogue the top-ten lists reach, and the most recommended post."""
     _, item_factors, _ = _model(spark, data_dir)
@@ -145,15 +170,15 @@ def load_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- fitting ------------------------------------------------------------------------
 
 
-def train_explicit(spark: SparkSession, data_dir: str, rank: int = rec.DEFAULT_RANK, iterations: int = rec.DEFAULT_ITERATIONS) -> DataFrame:
+def train_explicit(spark: SparkSession, data_dir: str, rank: int = rec.DEFAULT_RANK, iterations: int = rec.DEFAULT_ITERATIONS, blocks: int = rec.ALS_BLOCKS) -> DataFrame:
     ratings = _ratings(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    model = rec.train_explicit(ratings, rank, iterations)
+    model = rec.train_explicit(ratings, rank, iterations, blocks)
     return _persisted_factors(model, ratings)
 
 
-def train_implicit(spark: SparkSession, data_dir: str, rank: int = rec.DEFAULT_RANK, iterations: int = rec.SEARCH_ITERATIONS) -> DataFrame:
+def train_implicit(spark: SparkSession, data_dir: str, rank: int = rec.DEFAULT_RANK, iterations: int = rec.SEARCH_ITERATIONS, blocks: int = rec.ALS_BLOCKS) -> DataFrame:
     ratings = _ratings(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    model = rec.train_implicit(ratings, rank, iterations)
+    model = rec.train_implicit(ratings, rank, iterations, blocks)
     return _persisted_factors(model, ratings)
 
 
@@ -166,26 +191,53 @@ def _persisted_factors(model, ratings: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def search_rank(spark: SparkSession, data_dir: str, early_stop: bool = False) -> DataFrame:
-    trials, _ = rec.search_rank(_ratings(spark, data_dir), early_stop=early_stop)
-    return rec.trial_table(spark, trials)
+def _searched(spark, data_dir, **options) -> DataFrame:
+    """All trials of a rank search, whose winner is saved with its dictionary."""
+    path = new_work_path(spark, "best-rank")
+    rec.save_best_rank(_votes(spark, data_dir), path, **options)
+    return spark.read.parquet(os.path.join(path, "trials"))
+
 
+def search_rank(spark: SparkSession, data_dir: str, early_stop: bool = False, blocks: int = rec.ALS_BLOCKS) -> DataFrame:
+    return _searched(spark, data_dir, early_stop=early_stop, blocks=blocks)
 
-def implicit_rank_search(spark: SparkSession, data_dir: str, early_stop: bool = False) -> DataFrame:
-    trials, _ = rec.search_rank(_ratings(spark, data_dir), implicit=True, early_stop=early_stop)
-    return rec.trial_table(spark, trials)
+
+def implicit_rank_search(spark: SparkSession, data_dir: str, early_stop: bool = False, blocks: int = rec.ALS_BLOCKS) -> DataFrame:
+    return _searched(spark, data_dir, implicit=True, early_stop=early_stop, blocks=blocks)
+
+
+def saved_factors(spark: SparkSession, path: str) -> DataFrame:
+    """Both sides of a saved recommender with voter names: ``side, id, username, rank, features``."""
+    model, names = rec.load_recommender(spark, path)
+    named = rec.factor_table(model).join(
+        names.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "username"), ["side", "id"], "left"
+    )
+    return named.select("side", F.col("id").cast("int").alias("id"), "username", F.lit(model.rank).alias("rank"), "features")
+
+
+def best_rank_model(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Search the ranks, save the winner with its dictionary, and read its factors back."""
+    path = new_work_path(spark, "best-rank")
+    if not rec.save_best_rank(_votes(spark, data_dir), path, **options):
+        return spark.createDataFrame([], "side string, id int, username string, rank int, features array<float>")
+    return saved_factors(spark, path)
 
 
 def best_trial(spark: SparkSession, data_dir: str, early_stop: bool = False) -> DataFrame:
     return rec.best_trial(search_rank(spark, data_dir), early_stop)
 
 
-def train_from_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_from_votes(spark: SparkSession, data_dir: str, blocks: int = rec.ALS_BLOCKS) -> DataFrame:
     """Stored votes to a saved rank-90 model; one summary row."""
-    _, _, summary = rec.train_from_votes(_votes(spark, data_dir), new_work_path(spark, "recommender"))
+    _, _, summary = rec.train_from_votes(_votes(spark, data_dir), new_work_path(spark, "recommender"), blocks=blocks)
     return summary
 
 
+def backtest_recommendations(spark: SparkSession, data_dir: str, cutoff: str = "2016-06-01 00:00:00", **options) -> DataFrame:
+    """How many posts recommended from the votes before a date did users up-vote afterwards?"""
+    return rec.backtest(_votes(spark, data_dir), cutoff, **options)
+
+
 def holdout_mse(spark: SparkSession, data_dir: str, rank: int = 10) -> DataFrame:
     """Fit on about 80% of the ratings and measure on the other 20%."""
     ratings = _ratings(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)

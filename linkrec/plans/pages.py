@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrec.operators import extract, requests, tables
+from linkrec.session import written
 from linkrec.sources.read import read_table
 
 
@@ -39,13 +40,22 @@ def attach_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that answer no request; they are written whole, for a later round."""
     responses = read_table(spark, data_dir, "responses")
-    return requests.unmatched_responses(responses, _requests(spark, data_dir)).select("url", "fetch_seq", "fetched_at")
+    waiting = written(requests.unmatched_responses(responses, _requests(spark, data_dir)), "waiting-pages")
+    return waiting.select("url", "fetch_seq", "fetched_at")
+
+
+def _extracted(kind: str, pages: DataFrame) -> DataFrame:
+    """Typed rows of one kind, from one pass over the pages; what cannot be read is written to a rejects table."""
+    items = written(extract.typed_items(pages, kind, extract.SELECTORS), f"items-{kind}")
+    rows, rejected = extract.split_typed(items, kind, "quarantine")
+    written(rejected, f"rejects-{kind}")
+    return rows
 
 
 def extract_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts of the listing pages; malformed items are set aside, not returned."""
-    return extract.extract_posts(_listing_pages(spark, data_dir), "quarantine")[0]
+    return _extracted("posts", _listing_pages(spark, data_dir))
 
 
 def drop_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +75,7 @@ def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract.extract_comments(_pages(spark, data_dir), "quarantine")[0]
+    return _extracted("comments", _pages(spark, data_dir))
 
 
 def flatten_threads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +87,12 @@ def clean_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract.extract_votes(_pages(spark, data_dir), "quarantine")[0]
+    return _extracted("votes", _pages(spark, data_dir))
 
 
 def quarantine_malformed_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract.quarantine(_pages(spark, data_dir))
+    """Items that no extractor can read, written as a table of their own."""
+    return written(extract.quarantine(_pages(spark, data_dir)), "rejects")
 
 
 def empty_fetches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ to 0.1 and the models would differ).
 
 from __future__ import annotations
 
-import json
 import os
 import time
 from dataclasses import dataclass
@@ -18,10 +17,10 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkrec.operators import scoring
-from linkrec.operators.ratings import votes_to_ratings
+from linkrec.operators import fold_in, scoring
+from linkrec.operators.ratings import DOWN_WEIGHT, UP_WEIGHT, votes_to_ratings
 from linkrec.operators.users import index_users
-from linkrec.session import shared_dir
+from linkrec.session import shared_dir, written
 
 REG_PARAM = 0.01
 IMPLICIT_ALPHA = 1.0
@@ -30,8 +29,9 @@ DEFAULT_RANK = 90
 DEFAULT_ITERATIONS = 15
 SEARCH_ITERATIONS = 18
 SEARCH_RANKS = tuple(range(10, 101, 10))
-# Blocks of users and of posts that one fit works on: its parallelism.  Give a large cluster as many
-# as it has cores.  Spark also seeds the factors by block, so one number gives one model.
+# Blocks of users and of posts that one fit works on: its parallelism.  All training jobs take another
+# number; give a large cluster as many as it has cores.  Spark also seeds the factors by block, so one
+# number gives one model.
 ALS_BLOCKS = 8
 
 
@@ -82,12 +82,22 @@ def training_error(model: ALSModel, ratings: DataFrame) -> DataFrame:
     )
 
 
-def train_explicit(ratings: DataFrame, rank: int = DEFAULT_RANK, iterations: int = DEFAULT_ITERATIONS) -> ALSModel:
-    return fit(ratings, rank, iterations, implicit=False)
+def train_explicit(
+    ratings: DataFrame, rank: int = DEFAULT_RANK, iterations: int = DEFAULT_ITERATIONS, blocks: int = ALS_BLOCKS
+) -> ALSModel:
+    return fit(ratings, rank, iterations, implicit=False, blocks=blocks)
+
+
+def train_implicit(
+    ratings: DataFrame, rank: int = DEFAULT_RANK, iterations: int = SEARCH_ITERATIONS, blocks: int = ALS_BLOCKS
+) -> ALSModel:
+    return fit(ratings, rank, iterations, implicit=True, blocks=blocks)
 
 
-def train_implicit(ratings: DataFrame, rank: int = DEFAULT_RANK, iterations: int = SEARCH_ITERATIONS) -> ALSModel:
-    return fit(ratings, rank, iterations, implicit=True)
+def release(model: ALSModel) -> None:
+    """Free the factors that Spark keeps in memory for a fitted model."""
+    model.userFactors.unpersist()
+    model.itemFactors.unpersist()
 
 
 @dataclass
@@ -105,35 +115,60 @@ def search_rank(
     ranks=SEARCH_RANKS,
     implicit: bool = False,
     early_stop: bool = False,
+    blocks: int = ALS_BLOCKS,
+    validation: DataFrame | None = None,
 ) -> tuple[list[Trial], Trial | None]:
     """Fit and time one model per rank over cached ratings; keep the best.
 
-    Each fit is a distributed job; the loop only sequences them.  With
-    ``early_stop`` the sweep ends after the first rank whose error is not
-    strictly lower than the best so far.
+    The error is measured on ``validation`` where that is given, else on the
+    training ratings.  Each fit is a distributed job; the loop only sequences them.
+    With ``early_stop`` the sweep ends after the first rank whose error is not
+    strictly lower than the best so far.  The best trial's factors stay in memory
+    until ``release``.
     """
     ratings = ratings.persist(StorageLevel.MEMORY_AND_DISK)
+    judged = ratings if validation is None else validation.persist(StorageLevel.MEMORY_AND_DISK)
     trials: list[Trial] = []
     best: Trial | None = None
     try:
-        for number, rank in enumerate(ranks, start=1):
+        for number, rank in enumerate([] if ratings.isEmpty() else ranks, start=1):
             start = time.monotonic()
-            model = fit(ratings, rank, iterations, implicit)
-            mse = training_error(model, ratings).first()["mse"]
+            model = fit(ratings, rank, iterations, implicit, blocks)
+            mse = training_error(model, judged).first()["mse"]
             trial = Trial(number, rank, mse, int((time.monotonic() - start) * 1000), model)
             trials.append(trial)
             improved = best is None or (mse is not None and (best.mse is None or mse < best.mse))
             loser, best = (best, trial) if improved else (trial, best)
             if loser is not None:  # only the best model's factors stay in memory
-                loser.model.userFactors.unpersist()
-                loser.model.itemFactors.unpersist()
+                release(loser.model)
             if early_stop and not improved:
                 break
     finally:
         ratings.unpersist()
+        judged.unpersist()
     return trials, best
 
 
+def save_best_rank(votes: DataFrame, path: str, overwrite: bool = False, validation: DataFrame | None = None, **options) -> list[Trial]:
+    """Search the ranks on current votes and save the winner with its dictionary, and all trials, under ``path``.
+
+    ``validation`` holds later votes to choose by, instead of the training error; those
+    of unknown voters do not count.  Without votes nothing is saved but empty trials.
+    Options are those of ``search_rank``.
+    """
+    _refuse_existing(votes.sparkSession, path, overwrite)
+    users = index_users(votes)
+    if validation is not None:
+        options["validation"] = votes_to_ratings(validation.join(users.select("username"), "username", "left_semi"), users)
+    trials, best = search_rank(votes_to_ratings(votes, users), **options)
+    if best is not None:
+        save_model(best.model, users, path, overwrite)
+        release(best.model)
+    mode = "overwrite" if overwrite else "errorifexists"
+    trial_table(votes.sparkSession, trials).coalesce(1).write.mode(mode).parquet(os.path.join(path, "trials"))
+    return trials
+
+
 def trial_table(spark: SparkSession, trials: list[Trial]) -> DataFrame:
     rows = [(t.trial, t.rank, t.mse, t.elapsed_ms) for t in trials]
     return spark.createDataFrame(rows, "trial int, rank int, mse double, elapsed_ms bigint")
@@ -161,62 +196,47 @@ def best_trial(rank_trials: DataFrame, early_stop: bool = False) -> DataFrame:
 # -- saving and loading ------------------------------------------------------------
 
 
-def _model_metadata(rank: int, spark: SparkSession) -> str:
-    meta = {
-        "class": "org.apache.spark.ml.recommendation.ALSModel",
-        "timestamp": int(time.time() * 1000),
-        "sparkVersion": spark.version,
-        "uid": "ALSModel_linkrec",
-        "paramMap": {"userCol": "user_id", "itemCol": "post_id", "coldStartStrategy": "drop"},
-        "defaultParamMap": {
-            "blockSize": 4096,
-            "predictionCol": "prediction",
-            "userCol": "user",
-            "itemCol": "item",
-            "coldStartStrategy": "nan",
-        },
-        "rank": rank,
-    }
-    return json.dumps(meta)
-
-
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def save_recommender(
-    user_factors: DataFrame,
-    item_factors: DataFrame,
-    users: DataFrame,
-    path: str,
-    overwrite: bool = False,
-) -> None:
-    """Write a factor model to ``path/model`` and its dictionary to ``path/users``.
-
-    The model folder uses Spark ML's ALS model layout, so ``ALSModel.load``
-    reads it whether it was fitted here or given as factor tables.  An
-    existing path is an error unless ``overwrite`` is set.
-    """
-    spark = users.sparkSession
-    if _path_exists(spark, path) and not overwrite:
+def _refuse_existing(spark: SparkSession, path: str, overwrite: bool) -> None:
+    if not overwrite and _path_exists(spark, path):
         raise FileExistsError(f"{path} already exists; pass overwrite=True to replace it")
-    mode = "overwrite" if overwrite else "errorifexists"
+
+
+def model_of(user_factors: DataFrame, item_factors: DataFrame) -> ALSModel:
+    """Spark ML's own model around two factor tables ``id, features``."""
+    spark = item_factors.sparkSession
     rank = item_factors.select(F.max(F.size("features"))).first()[0] or 0
-    model_path = os.path.join(path, "model")
-    spark.createDataFrame([(_model_metadata(int(rank), spark),)], "value string").coalesce(1).write.mode(mode).text(
-        os.path.join(model_path, "metadata")
-    )
-    for name, table in (("userFactors", user_factors), ("itemFactors", item_factors)):
-        table.select(F.col("id").cast("int").alias("id"), "features").write.mode(mode).parquet(os.path.join(model_path, name))
-    users.select("username", F.col("user_id").cast("int").alias("user_id")).write.mode(mode).parquet(
-        os.path.join(path, "users")
-    )
+    tables = [t.select(F.col("id").cast("int").alias("id"), "features") for t in (user_factors, item_factors)]
+    java_class = spark.sparkContext._jvm.org.apache.spark.ml.recommendation.ALSModel
+    java_model = java_class("linkrec_als", int(rank), *[t._jdf for t in tables])
+    for name, value in (("userCol", "user_id"), ("itemCol", "post_id"), ("coldStartStrategy", "drop")):
+        java_model.set(java_model.getParam(name), value)
+    return ALSModel(java_model)
 
 
 def save_model(model: ALSModel, users: DataFrame, path: str, overwrite: bool = False) -> None:
-    save_recommender(model.userFactors, model.itemFactors, users, path, overwrite)
+    """Write a model to ``path/model`` and its dictionary to ``path/users``.
+
+    An existing path is an error unless ``overwrite`` is set.
+    """
+    _refuse_existing(users.sparkSession, path, overwrite)
+    writer = model.write()
+    (writer.overwrite() if overwrite else writer).save(os.path.join(path, "model"))
+    users.select("username", F.col("user_id").cast("int").alias("user_id")).write.mode(
+        "overwrite" if overwrite else "errorifexists"
+    ).parquet(os.path.join(path, "users"))
+
+
+def save_recommender(
+    user_factors: DataFrame, item_factors: DataFrame, users: DataFrame, path: str, overwrite: bool = False
+) -> None:
+    """``save_model`` for a model given as its two factor tables."""
+    save_model(model_of(user_factors, item_factors), users, path, overwrite)
 
 
 def load_recommender(spark: SparkSession, path: str) -> tuple[ALSModel, DataFrame]:
@@ -256,6 +276,70 @@ def recommend_for_users(
     )
 
 
+def recommend_for_new_voters(
+    votes: DataFrame, users: DataFrame, item_factors: DataFrame, k: int = 10, part_ratings: int = fold_in.PART_RATINGS
+) -> DataFrame:
+    """The k best posts for voters the dictionary lacks: ``username, position, post_id, score, n_ratings``.
+
+    ``votes`` are current votes, one per voter and post.  Each new voter gets a vector
+    from their own votes on posts that the model knows; voters without any are left out.
+    The saved model stays as it is.
+    """
+    new = votes.join(users.select("username"), "username", "left_anti")
+    names = index_users(new)
+    ratings = votes_to_ratings(new, names).select(F.col("user_id").alias("id"), F.col("post_id").alias("other"), "rating")
+    vectors = written(fold_in.fold_in(ratings, item_factors, REG_PARAM, part_ratings), "new-voters")
+    top = scoring.recommend_all(vectors, item_factors, k)
+    about = vectors.select(F.col("id").alias("user_id"), "n_ratings").join(names, "user_id")
+    return top.join(about, "user_id").select("username", "position", "post_id", "score", "n_ratings")
+
+
+def recommend_new_posts(votes: DataFrame, users: DataFrame, user_factors: DataFrame, item_factors: DataFrame, k: int = 10) -> DataFrame:
+    """The k best posts that the model lacks for every user it knows: ``username, position, post_id, score, n_ratings``.
+
+    Each new post gets a vector from the votes of known users; posts without any are left out.
+    """
+    new = votes.join(item_factors.select(F.col("id").alias("post_id")), "post_id", "left_anti").join(users, "username")
+    rating = F.when(F.col("is_up"), F.lit(UP_WEIGHT)).otherwise(F.lit(DOWN_WEIGHT)).alias("rating")
+    ratings = new.select(F.col("post_id").alias("id"), F.col("user_id").alias("other"), rating)
+    vectors = written(fold_in.fold_in(ratings, user_factors, REG_PARAM), "new-posts")
+    top = recommend_for_users(user_factors, vectors, users, k)
+    about = vectors.select(F.col("id").alias("post_id"), "n_ratings")
+    return top.join(about, "post_id").select("username", "position", "post_id", "score", "n_ratings")
+
+
+def backtest(votes: DataFrame, cutoff: str, k: int = 10, blocks: int = ALS_BLOCKS, **fit_options) -> DataFrame:
+    """Train on votes before ``cutoff`` and count recommended posts that users up-voted afterwards.
+
+    Votes without a time are for training.  Judged are users with a training vote and a
+    later up vote; posts they voted on in training are not recommended to them.  One row:
+    ``n_train, n_later, n_users, n_recommended, hits, precision``.
+    """
+    spark = votes.sparkSession
+    later = F.coalesce(F.col("voted_at") >= F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
+    votes = written(votes.withColumn("later", later), "dated-votes")
+    before, after = votes.where(~F.col("later")), votes.where("later")
+    n_train, n_later = before.count(), after.count()
+    n_users = n_recommended = hits = 0
+    if n_train:
+        users = index_users(before)
+        ratings = written(votes_to_ratings(before, users), "ratings")
+        liked = written(after.where("is_up").join(users, "username").select("user_id", "post_id"), "later-likes")
+        judged = liked.select("user_id").distinct()
+        n_users = judged.count()
+        if n_users:
+            model = train_explicit(ratings, blocks=blocks, **fit_options)
+            vectors = model.userFactors.join(judged.withColumnRenamed("user_id", "id"), "id", "left_semi")
+            known = ratings.join(judged, "user_id", "left_semi")
+            top = written(scoring.recommend_all(vectors, model.itemFactors, k, known=known), "backtest")
+            n_recommended, hits = top.count(), top.join(liked, ["user_id", "post_id"], "left_semi").count()
+            release(model)
+    row = (n_train, n_later, n_users, n_recommended, hits, hits / n_recommended if n_recommended else None)
+    return spark.createDataFrame(
+        [row], "n_train bigint, n_later bigint, n_users bigint, n_recommended bigint, hits bigint, precision double"
+    )
+
+
 # -- the training job --------------------------------------------------------------
 
 
@@ -265,6 +349,7 @@ def train_from_votes(
     rank: int = DEFAULT_RANK,
     iterations: int = DEFAULT_ITERATIONS,
     overwrite: bool = False,
+    blocks: int = ALS_BLOCKS,
 ) -> tuple[ALSModel, DataFrame, DataFrame]:
     """Current votes to a saved model: dictionary, ratings, fit, training error, save.
 
@@ -272,12 +357,11 @@ def train_from_votes(
     ``rank, iterations, n_users, n_ratings, mse``.
     """
     spark = votes.sparkSession
-    if not overwrite and _path_exists(spark, path):
-        raise FileExistsError(f"{path} already holds something; a fit would be lost")
+    _refuse_existing(spark, path, overwrite)  # before the fit, which would be lost
     users = index_users(votes)
     ratings = votes_to_ratings(votes, users).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = train_explicit(ratings, rank, iterations)
+        model = train_explicit(ratings, rank, iterations, blocks)
         err = training_error(model, ratings).first()
         n_ratings = ratings.count()
         n_users = users.count()

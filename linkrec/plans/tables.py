@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrec.operators import reports, tables
-from linkrec.session import new_work_path
-from linkrec.sources.read import read_table
-from linkrec.sources.store import LogTable, Store
+from linkrec.session import new_work_path, written
+from linkrec.sources.read import read_table, table_path
+from linkrec.sources.store import KeyedTable, Store, check_schema
 
 _LOGS = {"posts": "post_log", "comments": "comment_log", "votes": "vote_log"}
 
@@ -60,18 +60,12 @@ def median_fetch_seq(log: DataFrame) -> int:
     return int(value) if value is not None else 0
 
 
-def merge_batch(spark: SparkSession, log: DataFrame, kind: str, split: int | None = None) -> LogTable:
-    """Store the writes before ``split`` as the current table, then merge the rest in.
-
-    The current table and the incoming batch are written as batches of one
-    store table (the batch overwriting on replay), and the merged table,
-    with ``fetch_seq`` per row, is read back through the store.
-    """
+def merge_batch(spark: SparkSession, log: DataFrame, kind: str, split: int | None = None) -> KeyedTable:
+    """Store the writes before ``split`` as the current table, then merge the later ones into it."""
     split = median_fetch_seq(log) if split is None else split
-    table = LogTable(spark, new_work_path(spark, f"upsert-{kind}"), kind)
-    table.ensure()
-    table.write_batch(tables.reduce_log(log.filter(F.col("fetch_seq") < split), kind), "current")
-    table.write_batch(log.filter(F.col("fetch_seq") >= split), "incoming")
+    table = KeyedTable(spark, new_work_path(spark, f"upsert-{kind}"), kind)
+    table.merge(log.filter(F.col("fetch_seq") < split), "current")
+    table.merge(log.filter(F.col("fetch_seq") >= split), "incoming")
     return table
 
 
@@ -88,35 +82,25 @@ def upsert_votes(spark: SparkSession, data_dir: str, split: int | None = None) -
     return merge_batch(spark, _log(spark, data_dir, "votes"), "votes", split).scan()
 
 
-def _compact(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    table = LogTable(spark, new_work_path(spark, f"compact-{kind}"), kind)
-    table.write_batch(_log(spark, data_dir, kind), "log")
-    table.compact()
-    return table.log()
-
-
 def compact_vote_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vote log rewritten as one row per key with the winning fetch_seq."""
-    return _compact(spark, data_dir, "votes")
+    return written(tables.reduce_log(_log(spark, data_dir, "votes"), "votes"), "compact-votes")
 
 
 def compact_post_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post log rewritten as one row per post; tags kept as written."""
-    return _compact(spark, data_dir, "posts")
+    return written(tables.reduce_log(_log(spark, data_dir, "posts"), "posts"), "compact-posts")
 
 
 def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the three stored tables when missing and describe their columns.
 
-    The column layout of each table is taken from its log in ``data_dir``
-    and must equal the fixed schema.
+    The logs to be loaded into them must have the same columns; their files are asked.
     """
     store = Store(spark, new_work_path(spark, "store"))
-    for kind in _LOGS:
-        found = _log(spark, data_dir, kind).schema.simpleString()
-        if found != store.table(kind).schema.simpleString():
-            raise ValueError(f"{_LOGS[kind]} does not have the stored {kind} schema: {found}")
-    store.ensure()
+    for kind, log in _LOGS.items():
+        path = table_path(data_dir, log)
+        check_schema(spark.read.parquet(path).schema, kind, path)
     store.ensure()
     return store.describe()
 

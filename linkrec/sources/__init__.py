@@ -1,6 +1,6 @@
 """Typed reads of landed and stored tables, and the store of keyed tables."""
 
 from linkrec.sources.read import read_table
-from linkrec.sources.store import LogTable, Store
+from linkrec.sources.store import KeyedTable, Store
 
-__all__ = ["LogTable", "Store", "read_table"]
+__all__ = ["KeyedTable", "Store", "read_table"]

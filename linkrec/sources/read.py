@@ -14,6 +14,7 @@ from linkrec import schemas
 
 TABLE_SCHEMAS = {
     "responses": schemas.RESPONSES,
+    "round_pages": schemas.RESPONSES,
     "post_log": schemas.POST_LOG,
     "comment_log": schemas.COMMENT_LOG,
     "vote_log": schemas.VOTE_LOG,

@@ -1,164 +1,167 @@
-"""The keyed tables kept as append logs on shared storage.
-
-A table is a folder of batches, ``batch=<id>``, each holding the log rows
-one write delivered, ``fetch_seq`` included.  Writing a batch overwrites its
-own folder, so replaying a batch after a failure or restart never doubles
-it, and the reduction on read makes batch order irrelevant.  Compaction
-writes the reduced table as a new snapshot folder and then adds a numbered
-one-row pointer to it; readers follow the newest complete pointer.
-
-Rows are range-partitioned and sorted by ``post_id`` so Parquet min/max
-statistics let a lookup by post skip files and row groups, while a post
-holding a large share of all rows still spreads over several write tasks.
+"""The keyed tables of posts, comments and votes, merged in place.
+
+Each is a partitioned Parquet table in Spark's catalog that holds every key once, with
+the ``fetch_seq`` of its winning write.  Rows are filed by ranges of post ids.  Ids grow
+with time and an update round brings mostly recent posts, so a merge reads and rewrites
+only the few ranges that it touches.  Spark splits a range that outgrows a task, such as
+that of a very hot post.
+
+A merge is written aside first and then takes the place of the old ranges.  A merge that
+was stopped is run again under the same id before any other, as a restarted stream does;
+it then starts from the copy that was written aside.
+
+A store can also list changes: a folder that only grows, with one row for each key that
+a merge added or altered.  Rewriting a table does not touch it, so a stream can follow it.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from linkrec import schemas
 from linkrec.operators import tables
+from linkrec.sources import files
 
 TABLE_KINDS = ("posts", "comments", "votes")
-_POINTER = "_current-"
+# Post ids that share one partition of a table.  Part of the stored layout.
+POSTS_PER_RANGE = 1 << 20
+RANGE = "post_range"
+
+
+def _range(post_id: str = "post_id") -> Column:
+    return F.floor(F.col(post_id) / POSTS_PER_RANGE).cast("int")
+
 
+def check_schema(found: StructType, kind: str, where: str) -> None:
+    """Fail unless ``found`` has the columns and types of a stored table, in its order."""
+    wanted = schemas.LOG_SCHEMAS[kind]
+    if found.simpleString() != wanted.simpleString():
+        raise ValueError(f"{where} does not hold {kind}: {found.simpleString()} instead of {wanted.simpleString()}")
 
-class LogTable:
-    """One keyed table: ``posts``, ``comments`` or ``votes``."""
 
-    def __init__(self, spark: SparkSession, root: str, kind: str):
+class KeyedTable:
+    """One stored table: ``posts``, ``comments`` or ``votes``.
+
+    ``name`` is its name in the catalog; by default one is made from the folder.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, kind: str, name: str | None = None, changes: str | None = None):
         if kind not in schemas.LOG_SCHEMAS:
             raise ValueError(f"unknown table kind {kind!r}")
         self.spark, self.root, self.kind = spark, root, kind
         self.schema = schemas.LOG_SCHEMAS[kind]
+        self.name = name or f"{kind}_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
+        self.changes = changes
 
-    # -- layout -------------------------------------------------------------
-    def _names(self) -> list[str]:
-        """Folders of the table that are completely written, and its snapshots."""
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        found = [status.getPath() for status in fs.listStatus(root)] if fs.exists(root) else []
-        names = []
-        for path in found:
-            if not path.getName().startswith(_POINTER) or fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
-                names.append(path.getName())
-        return names
-
-    def snapshot(self) -> str | None:
-        """Name of the active snapshot folder, or None when the table is missing.
-
-        A switch adds a pointer with the next number and deletes nothing, so a
-        stop half-way leaves the previous pointer in force.
-        """
-        names = self._names()
-        pointers = sorted(n for n in names if n.startswith(_POINTER))
-        if pointers:
-            return self.spark.read.text(os.path.join(self.root, pointers[-1])).first()[0]
-        if any(n.startswith("snap-") for n in names):
-            raise RuntimeError(f"{self.root} holds snapshots but no pointer says which one is current")
-        return None
-
-    def exists(self) -> bool:
-        return self.snapshot() is not None
-
-    def _switch(self, name: str) -> None:
-        numbers = [int(n[len(_POINTER) :]) for n in self._names() if n.startswith(_POINTER)]
-        path = os.path.join(self.root, f"{_POINTER}{max(numbers, default=0) + 1:09d}")
-        self.spark.createDataFrame([(name,)], "value string").coalesce(1).write.mode("overwrite").text(path)
-
-    def _snapshot_path(self, name: str | None = None) -> str:
-        return os.path.join(self.root, name or self.snapshot())
-
-    # -- operations ---------------------------------------------------------
     def ensure(self) -> bool:
         """Create the table, empty and typed, when it is missing; True if created.
 
-        An existing table is left exactly as it is.
+        An existing one is left as it is; if its files have other columns, that is an error.
+        A new session that finds the folder only enters the table in its catalog.
         """
-        if self.exists():
-            return False
-        name = f"snap-{uuid.uuid4().hex[:12]}"
-        empty = self.spark.createDataFrame([], self.schema)
-        empty.write.mode("errorifexists").parquet(os.path.join(self.root, name, "batch=init"))
-        self._switch(name)
-        return True
-
-    def write_batch(self, rows: DataFrame, batch_id: str) -> None:
-        """Store one batch of log rows; writing the same batch id again replaces it."""
-        if not self.exists():
-            self.ensure()
-        path = os.path.join(self._snapshot_path(), f"batch={batch_id}")
-        # Range partitioning on (post_id, fetch_seq) keeps files clustered by
-        # post while a post with a large share of the writes spans several tasks.
-        (
-            rows.select(*self.schema.fieldNames())
-            .repartitionByRange(F.col("post_id"), F.col("fetch_seq"))
-            .sortWithinPartitions("post_id")
-            .write.mode("overwrite")
-            .parquet(path)
-        )
-
-    def log(self) -> DataFrame:
-        """Every stored write, with its ``fetch_seq``."""
-        return (
-            self.spark.read.schema(self.schema)
-            .option("basePath", self._snapshot_path())
-            .parquet(os.path.join(self._snapshot_path(), "batch=*"))
-            .select(*self.schema.fieldNames())
-        )
-
-    def current(self) -> DataFrame:
-        """One row per key with the winning ``fetch_seq`` (for later merges)."""
-        return tables.reduce_log(self.log(), self.kind)
+        known, found = self.spark.catalog.tableExists(self.name), files.exists(self.spark, self.root)
+        if found and files.written_partitions(self.spark, self.root):
+            check_schema(self.spark.read.parquet(self.root).drop(RANGE).schema, self.kind, self.root)
+        if not known:
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.schema)
+            location = self.root.replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(
+                f"CREATE TABLE {self.name} ({columns}, {RANGE} INT) USING parquet "
+                f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({RANGE}) LOCATION '{location}'"
+            )
+            if found:
+                self.spark.catalog.recoverPartitions(self.name)
+        return not (known or found)
+
+    def rows(self) -> DataFrame:
+        """Every key once, with the ``fetch_seq`` of its winning write."""
+        return self.spark.table(self.name).select(*self.schema.fieldNames())
 
     def scan(self) -> DataFrame:
         """One current row per key, as users read it."""
-        reducer = {"posts": tables.scan_posts, "comments": tables.scan_comments, "votes": tables.scan_votes}
-        return reducer[self.kind](self.log())
-
-    def compact(self) -> str:
-        """Rewrite the table as one row per key in a new snapshot, then switch to it."""
-        name = f"snap-{uuid.uuid4().hex[:12]}"
-        target = os.path.join(self.root, name, "batch=compacted")
-        (
-            self.current()
-            .repartitionByRange(*[F.col(c) for c in _key(self.kind)])
-            .sortWithinPartitions(*_key(self.kind))
-            .write.mode("errorifexists")
-            .parquet(target)
-        )
-        self._switch(name)
-        return name
+        return tables.readable(self.rows(), self.kind).drop("fetch_seq")
 
+    def merge(self, writes: DataFrame, merge_id: str, label: str = "") -> None:
+        """Merge a batch of writes (with ``fetch_seq``) in place; merging it again changes nothing.
 
-def _key(kind: str) -> tuple[str, ...]:
-    return {"posts": schemas.POST_KEY, "comments": schemas.COMMENT_KEY, "votes": schemas.VOTE_KEY}[kind]
+        If the store lists changes, ``label`` is entered with each of this merge's.
+        """
+        self.ensure()
+        aside = os.path.join(f"{self.root}_merging", merge_id)
+        fresh = not files.is_written(self.spark, aside)
+        if fresh:
+            writes = writes.select(*self.schema.fieldNames())
+            # At most one number for each million post ids.
+            touched = [r[0] for r in writes.select(_range().alias("r")).distinct().collect()]
+            stored = self.spark.table(self.name).where(F.col(RANGE).isin(touched) | F.lit(None in touched) & F.col(RANGE).isNull())
+            merged = tables.merged_with_history(stored.select(*self.schema.fieldNames()), writes, self.kind, bool(self.changes))
+            self._write_aside(merged, aside)
+        copy = self._read_aside(aside)
+        if self.changes:
+            listed = os.path.join(self.changes, merge_id)
+            if not files.is_written(self.spark, listed):
+                columns = [F.lit(label).alias("label"), *tables.key_of(self.kind), "before", "after"]
+                copy.where("is_change").select(*columns).write.mode("overwrite").parquet(listed)
+        self._replace_ranges(copy)
+        if fresh:
+            files.remove_own(self.spark, aside)
+
+    def compact(self, merge_id: str = "compact") -> None:
+        """Rewrite the whole table into few files; its rows and the list of changes stay the same."""
+        aside = os.path.join(f"{self.root}_merging", merge_id)
+        fresh = not files.is_written(self.spark, aside)
+        if fresh:
+            self._write_aside(self.rows(), aside)
+        self._replace_ranges(self._read_aside(aside))
+        if fresh:
+            files.remove_own(self.spark, aside)
+
+    def _write_aside(self, rows: DataFrame, path: str) -> None:
+        # Rebalancing brings a range together in few files and splits one that is too large for a task.
+        filed = rows.withColumn(RANGE, _range()).hint("rebalance", RANGE)
+        filed.sortWithinPartitions(RANGE, "post_id").write.mode("overwrite").partitionBy(RANGE).parquet(path)
+
+    def _read_aside(self, path: str) -> DataFrame:
+        history = tables.change_schema(self.kind)
+        schema = StructType([*self.schema, history["before"], history["after"], StructField("is_change", BooleanType())])
+        return self.spark.read.schema(schema.add(RANGE, IntegerType())).parquet(path)
+
+    def _replace_ranges(self, rows: DataFrame) -> None:
+        """Put complete ranges in the place of the stored ones; all others stay."""
+        rows.select(*self.schema.fieldNames(), F.col(RANGE).cast("int")).write.insertInto(self.name, overwrite=True)
 
 
 class Store:
-    """The three keyed tables under one root folder, plus rejects and held-back pages."""
+    """The three keyed tables under one root folder, plus rejects and waiting pages."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, list_changes: bool = False):
         self.spark, self.root = spark, root
-        self.posts = LogTable(spark, os.path.join(root, "posts"), "posts")
-        self.comments = LogTable(spark, os.path.join(root, "comments"), "comments")
-        self.votes = LogTable(spark, os.path.join(root, "votes"), "votes")
+        self.changes_path = os.path.join(root, "changes") if list_changes else None
+        self.posts, self.comments, self.votes = (
+            KeyedTable(spark, os.path.join(root, kind), kind, changes=self.changes_path and os.path.join(self.changes_path, kind))
+            for kind in TABLE_KINDS
+        )
 
-    def table(self, kind: str) -> LogTable:
+    def table(self, kind: str) -> KeyedTable:
         return {"posts": self.posts, "comments": self.comments, "votes": self.votes}[kind]
 
     def ensure(self) -> list[str]:
         """Create missing tables; returns the kinds that were created."""
         return [kind for kind in TABLE_KINDS if self.table(kind).ensure()]
 
-    def seed(self, kind: str, log: DataFrame, batch_id: str = "seed") -> None:
-        """Load existing log rows (for example an earlier export) as one batch."""
-        self.table(kind).write_batch(log, batch_id)
+    def seed(self, kind: str, log: DataFrame, merge_id: str = "seed") -> None:
+        """Load existing writes, for example an earlier export; they are not listed as changes."""
+        table = self.table(kind)
+        KeyedTable(self.spark, table.root, kind, table.name).merge(log, merge_id)
+
+    def changes(self, kind: str) -> DataFrame:
+        """What all merges since the start did to each key: label, key, before and after."""
+        return self.spark.read.schema(tables.change_schema(kind)).option("recursiveFileLookup", "true").parquet(self.table(kind).changes)
 
     @property
     def rejects_path(self) -> str:
@@ -172,7 +175,7 @@ class Store:
         """One row per column of the three tables: table_name, position, column_name, data_type."""
         rows = []
         for kind in TABLE_KINDS:
-            fields = self.table(kind).log().schema.fields
+            fields = self.table(kind).rows().schema.fields
             rows += [(kind, i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)]
         return self.spark.createDataFrame(
             rows, "table_name string, position int, column_name string, data_type string"
@@ -180,14 +183,9 @@ class Store:
 
 
 def key_counts(store: Store) -> DataFrame:
-    """Distinct keys per table: post_id, (post_id, comment_id), (post_id, username).
-
-    One row per table, zero included.
-    """
+    """Keys per table, one row each, zero included.  Every key is stored once, so this reads no columns."""
     parts = [
-        store.table(kind).current().agg(F.count(F.lit(1)).alias("key_count")).select(
-            F.lit(kind).alias("table_name"), "key_count"
-        )
+        store.table(kind).rows().agg(F.count(F.lit(1)).alias("key_count")).select(F.lit(kind).alias("table_name"), "key_count")
         for kind in TABLE_KINDS
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

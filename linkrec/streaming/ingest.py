@@ -2,25 +2,23 @@
 
 Every stream here is a Structured Streaming query over files with a fixed
 schema, run with ``trigger(availableNow=True)`` so it ends when its input is
-drained, and written through ``foreachBatch``.  Each micro-batch is written
-as its own batch folder in overwrite mode: a batch replayed after a failure
-replaces its earlier, possibly half written, copy, and the checkpoint makes a
-restart skip committed input.  The folder is named after the epoch and the id
-that Spark keeps in the checkpoint, so another stream never writes into it.
-Because the tables are reduced by write order on read, batch sizes and
-batch order do not change the final tables.
+drained, and merged into the tables through ``foreachBatch``.  The checkpoint makes
+a restart skip committed input, and a batch that comes again after a failure changes
+nothing.  Merges go by write order, so batch sizes and batch order do not change the
+final tables.
 
 An update round has two steps.  While the stream runs, listing pages become
 posts and all other pages wait, each written once.  When it is drained, the
 waiting pages are matched with the requests of all posts now stored.  So it does
-not matter which pages arrive together.  Pages that answer no request go on
-waiting for the next round.
+not matter which pages arrive together.  Pages that answer no request stay where
+they are for the next round; of those that did, only url and fetch_seq are noted.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -31,20 +29,15 @@ from pyspark.sql.types import StructType
 
 from linkrec import schemas
 from linkrec.functions.columns import truncated_hour
-from linkrec.operators import extract, requests
-from linkrec.sources.store import LogTable, Store
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+from linkrec.operators import extract, requests, tables
+from linkrec.session import written
+from linkrec.sources import files
+from linkrec.sources.store import KeyedTable, Store
 
 
 def stream_source(spark: SparkSession, schema: StructType, path: str, max_files: int | None = None) -> DataFrame:
     """A file stream with a fixed schema over a folder of Parquet files, or one file."""
-    fs, hpath = _fs(spark, path)
-    if fs.exists(hpath) and not fs.getFileStatus(hpath).isDirectory():
+    if files.exists(spark, path) and not files.is_folder(spark, path):
         # A single file is streamed through a glob that matches only that file.
         path = path[:-1] + "[" + path[-1] + "]"
     reader = spark.readStream.schema(schema)
@@ -78,11 +71,11 @@ def batch_name(batch: DataFrame, name: str, epoch: int) -> str:
 # -- stored writes into current tables ----------------------------------------------
 
 
-def log_upsert_handler(table: LogTable, name: str, compact_every: int = 0):
-    """foreachBatch body: store the batch's writes; optionally compact now and then."""
+def log_upsert_handler(table: KeyedTable, name: str, compact_every: int = 0):
+    """foreachBatch body: merge the batch's writes; optionally compact now and then."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        table.write_batch(batch, batch_name(batch, name, epoch))
+        table.merge(batch, batch_name(batch, name, epoch))
         if compact_every and epoch > 0 and epoch % compact_every == 0:
             table.compact()
 
@@ -93,7 +86,7 @@ def stream_log_upsert(
     spark: SparkSession,
     log_path: str,
     kind: str,
-    table: LogTable,
+    table: KeyedTable,
     checkpoint: str,
     max_files: int | None = None,
     compact_every: int = 0,
@@ -151,92 +144,95 @@ class RoundOptions:
     selectors: extract.Selectors = extract.SELECTORS
 
 
-def _complete(spark: SparkSession, root: str) -> list[str]:
-    """Names of the completely written folders below ``root``."""
-    fs, hpath = _fs(spark, root)
-    if not fs.exists(hpath):
-        return []
-    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    paths = [status.getPath() for status in fs.listStatus(hpath)]
-    return sorted(p.getName() for p in paths if fs.exists(new_path(p, "_SUCCESS")))
+def _pages(store: Store) -> DataFrame:
+    """All pages that ever had to wait, with the ``folder`` they lie in."""
+    root = os.path.join(store.waiting_path, "pages")
+    names = files.written_folders(store.spark, root)
+    if not names:
+        return store.spark.createDataFrame([], schemas.RESPONSES).withColumn("folder", F.lit(""))
+    paths = [os.path.join(root, n) for n in names]
+    return store.spark.read.schema(f"{_ddl(schemas.RESPONSES)}, folder string").option("basePath", root).parquet(*paths)
 
 
-def _waiting(store: Store) -> list[str]:
-    """Folders of waiting pages that no finished round has dealt with."""
-    notes = os.path.join(store.waiting_path, "done")
-    done = set()
-    if _complete(store.spark, notes):
-        done = {r[0] for r in store.spark.read.text(os.path.join(notes, "*")).collect()}  # one row per folder
-    return [n for n in _complete(store.spark, os.path.join(store.waiting_path, "pages")) if n not in done]
+def _ddl(schema: StructType) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
 
 
-def _read_waiting(store: Store, names: list[str]) -> DataFrame:
+def _matched(store: Store) -> DataFrame:
+    """``url, fetch_seq`` of the waiting pages that a finished round has used."""
+    root = os.path.join(store.waiting_path, "matched")
+    names = files.written_folders(store.spark, root)
+    schema = "url string, fetch_seq bigint"
     if not names:
-        return store.spark.createDataFrame([], schemas.RESPONSES)
-    paths = [os.path.join(store.waiting_path, "pages", n) for n in names]
-    return store.spark.read.schema(schemas.RESPONSES).parquet(*paths)
+        return store.spark.createDataFrame([], schema)
+    return store.spark.read.schema(schema).parquet(*[os.path.join(root, n) for n in names])
+
+
+def held(store: Store) -> DataFrame:
+    """Landed pages that answered no request so far, kept for the next round."""
+    return _pages(store).join(_matched(store), ["url", "fetch_seq"], "left_anti").select(*schemas.RESPONSES.fieldNames())
 
 
+@contextmanager
 def _staged(store: Store, batch_id: str, kind: str, pages: DataFrame, options: RoundOptions):
-    """Parse the pages once: write the typed items, then split rows and rejects from that copy."""
+    """Parse the pages once: write the typed items, and split rows and rejects from that copy."""
     path = os.path.join(store.root, "_staging", batch_id, kind)
     typed = extract.typed_items(pages, kind, options.selectors)
     typed.write.mode("overwrite").parquet(path)
-    staged = store.spark.read.schema(typed.schema).parquet(path)
-    return extract.split_typed(staged, kind, options.on_error)
+    yield extract.split_typed(store.spark.read.schema(typed.schema).parquet(path), kind, options.on_error)
+    files.remove_own(store.spark, path)
 
 
-def _write_rejects(store: Store, batch_id: str, rejects: list[DataFrame]) -> None:
-    for number, rows in enumerate(rejects):
-        rows.write.mode("overwrite").parquet(os.path.join(store.rejects_path, f"batch={batch_id}-{number}"))
+def _load(store: Store, batch_id: str, kind: str, pages: DataFrame, options: RoundOptions, label: str) -> None:
+    """Merge what the pages hold into one table, and set aside what cannot be read."""
+    with _staged(store, batch_id, kind, pages, options) as (rows, rejected):
+        store.table(kind).merge(rows, batch_id, label)
+        rejected.write.mode("overwrite").parquet(os.path.join(store.rejects_path, f"batch={batch_id}-{kind}"))
 
 
 def round_handler(store: Store, options: RoundOptions, name: str):
-    """foreachBatch body of an update round: store listed posts, let all other pages wait."""
+    """foreachBatch body of an update round: merge listed posts, let all other pages wait."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
         batch_id = batch_name(batch, name, epoch)
         landed = batch.select(*schemas.RESPONSES.fieldNames())
         listings = requests.listing_requests(store.spark, options.site)
         if options.posts:
-            pages = requests.attach_responses(landed, listings)
-            posts, bad = _staged(store, batch_id, "posts", pages, options)
-            store.posts.write_batch(posts, batch_id)
-            _write_rejects(store, f"{batch_id}-posts", [bad])
+            _load(store, batch_id, "posts", requests.attach_responses(landed, listings), options, name)
         others = requests.unmatched_responses(landed, listings)
-        others.write.mode("overwrite").parquet(os.path.join(store.waiting_path, "pages", batch_id))
+        others.write.mode("overwrite").parquet(os.path.join(store.waiting_path, "pages", f"folder={batch_id}"))
 
     return handle
 
 
 def finish_round(store: Store, options: RoundOptions, name: str) -> None:
-    """Match all waiting pages with the stored posts, and store their comments and votes.
+    """Match all waiting pages with the stored posts, and merge their comments and votes.
 
-    A finish that was stopped is simply run again: it finds the same waiting
-    folders and replaces what it wrote.
+    A finish that was stopped is simply run again: it finds the same pages and
+    replaces what it wrote.
     """
-    names = _waiting(store)
-    if not names:
+    if not (options.comments or options.votes):
         return
     spark = store.spark
-    batch_id = f"{name}-pages-{hashlib.sha256(','.join(names).encode()).hexdigest()[:16]}"
-    landed = _read_waiting(store, names)
+    waiting = _pages(store).join(_matched(store), ["url", "fetch_seq"], "left_anti")
     reqs = requests.all_requests(spark, store.posts.scan(), options.site).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        pages = requests.attach_responses(landed, reqs)
-        rejects = []
+        # Addresses first: bodies are read only from folders where a page is matched.
+        found = waiting.select("url", "fetch_seq", "folder").join(reqs.select("url").distinct(), "url", "left_semi").distinct()
+        found = written(found, "matched-pages")
+        folders = sorted(r[0] for r in found.select("folder").distinct().collect())
+        if not folders:
+            return
+        seen = len(files.written_folders(spark, os.path.join(store.waiting_path, "matched")))
+        batch_id = f"{name}-{seen:06d}-{hashlib.sha256(','.join(folders).encode()).hexdigest()[:16]}"
+        pages = requests.attach_responses(waiting.where(F.col("folder").isin(folders)), reqs)
         for kind, wanted in (("comments", options.comments), ("votes", options.votes)):
             if wanted:
-                rows, bad = _staged(store, batch_id, kind, pages, options)
-                store.table(kind).write_batch(rows, batch_id)
-                rejects.append(bad)
-        _write_rejects(store, batch_id, rejects)
-        left = requests.unmatched_responses(landed, reqs)
-        left.write.mode("overwrite").parquet(os.path.join(store.waiting_path, "pages", batch_id))
+                _load(store, batch_id, kind, pages, options, name)
+        matched = found.select("url", "fetch_seq").distinct()
+        matched.write.mode("overwrite").parquet(os.path.join(store.waiting_path, "matched", batch_id))
     finally:
         reqs.unpersist()
-    note = spark.createDataFrame([(n,) for n in names], "value string").coalesce(1)
-    note.write.mode("overwrite").text(os.path.join(store.waiting_path, "done", batch_id))
 
 
 def run_round(
@@ -254,15 +250,36 @@ def run_round(
     finish_round(store, options, name)
 
 
-def rejects(store: Store) -> DataFrame:
-    spark = store.spark
-    root = store.rejects_path
-    fs, hpath = _fs(spark, root)
-    if not fs.exists(hpath):
-        return spark.createDataFrame([], schemas.REJECTS)
-    return spark.read.schema(schemas.REJECTS).parquet(os.path.join(root, "batch=*")).select(*schemas.REJECTS.fieldNames())
+def run_round_in_parts(
+    store: Store, parts: list[DataFrame], root: str, options: RoundOptions = RoundOptions(), name: str = "round"
+) -> None:
+    """One update round whose pages land part by part, each streamed in before the next arrives."""
+    store.ensure()
+    landing, checkpoint = os.path.join(root, "landing"), os.path.join(root, "checkpoint")
+    for part in parts:
+        part.select(*schemas.RESPONSES.fieldNames()).coalesce(1).write.mode("append").parquet(landing)
+        stream = stream_source(store.spark, schemas.RESPONSES, landing)
+        run_to_end(stream, round_handler(store, options, name), checkpoint, name)
+    finish_round(store, options, name)
 
 
-def held(store: Store) -> DataFrame:
-    """Landed pages that answered no request so far, kept for the next round."""
-    return _read_waiting(store, _waiting(store))
+def follow_changes(store: Store, kind: str, output: str, checkpoint: str) -> DataFrame:
+    """Take in the changes listed since the last call with this checkpoint; all changes read so far.
+
+    The reader may stop anywhere: a batch that comes again replaces its own folder.
+    """
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(output, batch_name(batch, "changes", epoch)))
+
+    schema = tables.change_schema(kind)
+    source = store.spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(store.table(kind).changes)
+    run_to_end(source, handle, checkpoint, f"follow_{kind}")
+    return store.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(output)
+
+
+def rejects(store: Store) -> DataFrame:
+    if not files.exists(store.spark, store.rejects_path):
+        return store.spark.createDataFrame([], schemas.REJECTS)
+    found = store.spark.read.schema(schemas.REJECTS).parquet(os.path.join(store.rejects_path, "batch=*"))
+    return found.select(*schemas.REJECTS.fieldNames())

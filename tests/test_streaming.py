@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from linkrec.functions.columns import local_timestamp, truncated_hour
 from linkrec.operators import tables
 from linkrec.sources.read import read_table
-from linkrec.sources.store import LogTable, Store
+from linkrec.sources.store import KeyedTable, Store
 from linkrec.streaming import ingest
 
 
@@ -23,7 +23,7 @@ def test_vote_stream_equals_batch_in_any_order(spark, data_root, workdir):
     log = _split_log(spark, data_root, "vote_log", source)
     expected = sorted(tables.scan_votes(log).collect())
     for run, max_files in (("a", 1), ("b", 3)):
-        table = LogTable(spark, os.path.join(workdir, f"votes-{run}"), "votes")
+        table = KeyedTable(spark, os.path.join(workdir, f"votes-{run}"), "votes")
         got = ingest.stream_log_upsert(
             spark, source, "votes", table, os.path.join(workdir, f"cp-{run}"), max_files=max_files, compact_every=2
         )
@@ -33,12 +33,12 @@ def test_vote_stream_equals_batch_in_any_order(spark, data_root, workdir):
 def test_post_stream_restart_reads_nothing_twice(spark, data_root, workdir):
     source = os.path.join(workdir, "landed")
     log = _split_log(spark, data_root, "post_log", source)
-    table = LogTable(spark, os.path.join(workdir, "posts"), "posts")
+    table = KeyedTable(spark, os.path.join(workdir, "posts"), "posts")
     checkpoint = os.path.join(workdir, "cp")
     ingest.stream_log_upsert(spark, source, "posts", table, checkpoint, max_files=1)
-    rows_after_first = table.log().count()
+    rows_after_first = table.rows().count()
     again = ingest.stream_log_upsert(spark, source, "posts", table, checkpoint, max_files=1)
-    assert table.log().count() == rows_after_first
+    assert table.rows().count() == rows_after_first
     assert sorted(again.collect()) == sorted(tables.scan_posts(log).collect())
 
 
@@ -46,7 +46,7 @@ VOTE = "post_id bigint, username string, is_up boolean, voted_at timestamp_ntz,
 
 
 def test_streams_with_their_own_checkpoints_keep_each_others_rows(spark, workdir):
-    table = LogTable(spark, os.path.join(workdir, "votes"), "votes")
+    table = KeyedTable(spark, os.path.join(workdir, "votes"), "votes")
     for name in ("ann", "bob"):
         source = os.path.join(workdir, f"landed-{name}")
         spark.createDataFrame([(1, name, True, None, 1)], VOTE).write.parquet(source)
@@ -54,12 +54,11 @@ def test_streams_with_their_own_checkpoints_keep_each_others_rows(spark, workdir
     assert sorted(r.username for r in table.scan().collect()) == ["ann", "bob"]
 
 
-def test_a_store_without_its_pointer_is_an_error(spark, workdir):
-    first = LogTable(spark, os.path.join(workdir, "votes"), "votes")
-    empty = spark.createDataFrame([], VOTE)
-    empty.write.parquet(os.path.join(first.root, "snap-old", "batch=1"))
-    with pytest.raises(RuntimeError, match="no pointer"):
-        first.ensure()
+def test_a_table_with_other_columns_is_an_error(spark, workdir):
+    table = KeyedTable(spark, os.path.join(workdir, "votes"), "votes")
+    spark.createDataFrame([(1, "ann", 0)], "post_id bigint, username string, post_range int").write.partitionBy("post_range").parquet(table.root)
+    with pytest.raises(ValueError, match="does not hold votes"):
+        table.ensure()
 
 
 def test_a_round_does_not_depend_on_how_pages_are_batched(spark, data_root, workdir):

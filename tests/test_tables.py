@@ -2,7 +2,7 @@ import datetime as dt
 
 from linkrec import schemas
 from linkrec.operators import tables
-from linkrec.sources.store import LogTable
+from linkrec.sources.store import KeyedTable
 
 T12, T11 = dt.datetime(2016, 1, 1, 12), dt.datetime(2016, 1, 1, 11)
 
@@ -42,15 +42,15 @@ def test_comment_reply_keeps_parent(spark):
 
 
 def test_store_replay_and_compaction(spark, workdir):
-    table = LogTable(spark, workdir + "/votes", "votes")
+    table = KeyedTable(spark, workdir + "/votes", "votes")
     assert table.ensure() is True and table.ensure() is False
     batch1 = _votes(spark, [(1, "ann", True, T12, 1), (2, "bob", True, T12, 1)])
     batch2 = _votes(spark, [(1, "ann", False, T11, 2)])
-    table.write_batch(batch2, "b2")
-    table.write_batch(batch1, "b1")
-    table.write_batch(batch2, "b2")
+    table.merge(batch2, "b2")
+    table.merge(batch1, "b1")
+    table.merge(batch2, "b2")
     expected = sorted(tables.scan_votes(batch1.unionByName(batch2)).collect())
     assert sorted(table.scan().collect()) == expected
     table.compact()
-    assert table.log().count() == 2
+    assert table.rows().count() == 2
     assert sorted(table.scan().collect()) == expected
