@@ -86,25 +86,37 @@ class Node:
         def ends_space() -> bool:
             return bool(out) and out[-1].endswith(" ")
 
-        def walk(node: Node) -> None:
-            for child in node.children:
-                if child.tag is None:
-                    piece = _RUNS.sub(" ", child.data)
-                    if ends_space() and piece.startswith(" "):
-                        piece = piece[1:]
-                    if piece:
-                        out.append(piece)
-                else:
-                    if out and (child.tag in BLOCK_TAGS or child.tag == "br") and not ends_space():
-                        out.append(" ")
-                    walk(child)
-
-        walk(self)
+        waiting = self.children[::-1]  # a stack, as pages may be nested deeper than Python can call
+        while waiting:
+            node = waiting.pop()
+            if node.tag is None:
+                piece = _RUNS.sub(" ", node.data)
+                if ends_space() and piece.startswith(" "):
+                    piece = piece[1:]
+                if piece:
+                    out.append(piece)
+            else:
+                if out and (node.tag in BLOCK_TAGS or node.tag == "br") and not ends_space():
+                    out.append(" ")
+                waiting.extend(reversed(node.children))
         return _java_trim("".join(out))
 
     # -- serialisation ------------------------------------------------------
     def inner_html(self) -> str:
-        return "".join(_outer(c) for c in self.children)
+        out: list[str] = []
+        waiting: list[Node | str] = self.children[::-1]
+        while waiting:
+            node = waiting.pop()
+            if isinstance(node, str):  # the end tag of an element whose content is written
+                out.append(node)
+            elif node.tag is None:
+                out.append(_escape_text(node.data))
+            else:
+                out.append(_start_tag(node))
+                if node.tag not in VOID_TAGS:
+                    waiting.append(f"</{node.tag}>")
+                    waiting.extend(reversed(node.children))
+        return "".join(out)
 
 
 def _escape_text(s: str) -> str:
@@ -115,13 +127,9 @@ def _escape_attr(s: str) -> str:
     return s.replace("&", "&amp;").replace('"', "&quot;").replace("\xa0", "&nbsp;")
 
 
-def _outer(node: Node) -> str:
-    if node.tag is None:
-        return _escape_text(node.data)
+def _start_tag(node: Node) -> str:
     attrs = "".join(f' {k}="{_escape_attr(v)}"' if v is not None else f" {k}" for k, v in node.attrs.items())
-    if node.tag in VOID_TAGS:
-        return f"<{node.tag}{attrs}>"
-    return f"<{node.tag}{attrs}>{node.inner_html()}</{node.tag}>"
+    return f"<{node.tag}{attrs}>"
 
 
 class _Builder(HTMLParser):

@@ -198,12 +198,13 @@ def _searched(spark, data_dir, **options) -> DataFrame:
     return spark.read.parquet(os.path.join(path, "trials"))
 
 
-def search_rank(spark: SparkSession, data_dir: str, early_stop: bool = False, blocks: int = rec.ALS_BLOCKS) -> DataFrame:
-    return _searched(spark, data_dir, early_stop=early_stop, blocks=blocks)
+def search_rank(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """One explicit fit per rank with its training error; options are those of the search."""
+    return _searched(spark, data_dir, **options)
 
 
-def implicit_rank_search(spark: SparkSession, data_dir: str, early_stop: bool = False, blocks: int = rec.ALS_BLOCKS) -> DataFrame:
-    return _searched(spark, data_dir, implicit=True, early_stop=early_stop, blocks=blocks)
+def implicit_rank_search(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return _searched(spark, data_dir, implicit=True, **options)
 
 
 def saved_factors(spark: SparkSession, path: str) -> DataFrame:

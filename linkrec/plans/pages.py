@@ -102,7 +102,9 @@ def empty_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     occurrence and every voter entry becomes either a row or a reject, so a
     page is productive exactly when its extractor finds one of those.
     """
-    pages = _pages(spark, data_dir)
+    # Several bodies may share url and fetch_seq, so each page goes by its url and a digest of its body.
+    pages = _pages(spark, data_dir).withColumn("page_url", F.col("url"))
+    pages = pages.withColumn("url", F.concat_ws(" ", "url", F.sha2(F.coalesce("body", F.lit("")), 256)))
     listing = (
         extract.listing_items(pages)
         .filter((F.col("id_raw") != "") & ~(F.col("score_raw").isNotNull() & (F.col("score_raw") == "+")))
@@ -112,7 +114,7 @@ def empty_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     voters = extract.voter_matches(pages).select(F.lit("voters").alias("kind"), "url", "fetch_seq")
     productive = listing.unionByName(comments).unionByName(voters).distinct()
     empty = pages.join(productive, ["kind", "url", "fetch_seq"], "left_anti")
-    return empty.select("kind", "url", "fetch_seq", F.length("body").cast("int").alias("body_length"))
+    return empty.select("kind", F.col("page_url").alias("url"), "fetch_seq", F.length("body").cast("int").alias("body_length"))
 
 
 def new_posts_in_round(spark: SparkSession, data_dir: str) -> DataFrame:

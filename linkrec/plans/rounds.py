@@ -99,7 +99,7 @@ def plan_next_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- several rounds, and rounds in several orders -------------------------------------
 
-_TOTALS = {"posts": F.sum("points"), "comments": F.sum("plus_points"), "votes": F.sum(F.col("is_up").cast("int"))}
+_TOTALS = {"posts": "sum(points)", "comments": "sum(plus_points)", "votes": "count_if(is_up)"}
 
 
 def arrival_orders(pages: DataFrame) -> dict[str, list[DataFrame]]:
@@ -132,7 +132,7 @@ def stream_round_order(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for order, store in round_stores(spark, data_dir, read_table(spark, data_dir, "round_pages")).items():
         for kind, total in _TOTALS.items():
-            found = store.table(kind).rows().agg(F.count(F.lit(1)), F.coalesce(total, F.lit(0))).first()
+            found = store.table(kind).rows().agg(F.count(F.lit(1)), F.coalesce(F.expr(total), F.lit(0))).first()
             rows.append((order, kind, *found))
     return spark.createDataFrame(rows, "arrival_order string, table_name string, key_count bigint, total bigint")
 

@@ -137,3 +137,13 @@ def test_empty_and_null_pages(spark):
                            ("voters", "c", 1, None, True, "<html>error</html>", 3)])
     for rows, rejects in extract.extract_all(pages, "fail").values():
         assert rows.count() == 0 and rejects.count() == 0
+
+
+def test_deeply_nested_pages_are_read(spark):
+    # Made-up pages whose text lies below thousands of open elements.
+    deep, end = "<div>" * 5000, "</div>" * 5000
+    page = POST_PAGE.replace("Nice find", f"{deep}Nice find{end}")
+    pages = _pages(spark, [("comments", "c", 55, None, None, page, 3), ("listing", "l", None, True, None, deep + LISTING + end, 7)])
+    comments = {r.comment_id: r for r in extract.extract_comments(pages, "quarantine")[0].collect()}
+    assert comments[9001].content == "Nice find" and comments[9001].raw_content.count("<div>") == 5000
+    assert sorted(r.post_id for r in extract.extract_posts(pages, "quarantine")[0].collect()) == [101, 103]

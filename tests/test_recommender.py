@@ -70,10 +70,11 @@ def test_best_trial(spark, mses, full, early):
         assert (got[0]["rank"] if got else None) == want
 
 
-def test_explicit_fit_solves_normal_equations(spark, data_root):
+@pytest.mark.parametrize("blocks", [3, 8])
+def test_explicit_fit_solves_normal_equations(spark, data_root, blocks):
     votes = scan_votes(read_table(spark, os.path.join(data_root, "sf0.001"), "vote_log"))
     ratings = votes_to_ratings(votes, index_users(votes)).cache()
-    model = rec.train_explicit(ratings, rank=6, iterations=10)
+    model = rec.train_explicit(ratings, rank=6, iterations=10, blocks=blocks)
     items = {r.id: np.array(r.features, dtype=np.float64) for r in model.itemFactors.collect()}
     users = {r.id: np.array(r.features, dtype=np.float64) for r in model.userFactors.collect()}
     by_user = {}
@@ -86,7 +87,7 @@ def test_explicit_fit_solves_normal_equations(spark, data_root):
         lhs = (Y.T @ Y + rec.REG_PARAM * len(rows) * np.eye(Y.shape[1])) @ users[uid]
         rhs = Y.T @ r
         worst = max(worst, float(np.max(np.abs(lhs - rhs)) / (np.max(np.abs(rhs)) + 1e-9)))
-    assert worst < 1e-3
+    assert worst < 1e-4
 
 
 def test_save_and_load_give_same_recommendations(spark, tmp_path):
