@@ -30,6 +30,10 @@ from linkrec.llm import common
 
 WINDOW = 200
 GRAM = 50
+# Contexts that a task merges before it passes them on.
+CONTEXT_BYTES = 16 << 20
+# Contexts that are compared at once: their hashes take about 40 bytes for each.
+COMPARED_BYTES = 4 << 20
 CHUNK_BYTES = 1 << 20
 HASH_BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
@@ -233,13 +237,17 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         import pyarrow.compute as pc
 
         schema = pa.schema([(n, pa.int64()) for n in ("gram", "doc_id", "version", "site")])
-        rows = pa.Table.from_batches(list(batches), schema)
-        asked = rows.filter(pc.is_valid(rows["gram"]))
+        waiting = []
+        for batch in batches:
+            settled = batch.filter(pc.is_null(batch.column("gram")))
+            yield settled.select(["doc_id", "version", "site"])
+            waiting.append(batch.filter(pc.is_valid(batch.column("gram"))))
+        asked = pa.Table.from_batches(waiting, schema)
         gram = asked["gram"].to_numpy()
         _, place, many = np.unique(gram, return_inverse=True, return_counts=True)
         again = asked.filter(pa.array((many[place] > 1) if len(gram) else np.zeros(0, bool)))
-        for part in (rows.filter(pc.is_null(rows["gram"])), again.filter(pc.is_valid(again["site"]))):
-            yield from part.select(["doc_id", "version", "site"]).to_batches(max_chunksize=50_000)
+        again = again.filter(pc.is_valid(again["site"]))
+        yield from again.select(["doc_id", "version", "site"]).to_batches(max_chunksize=50_000)
 
     sites = (
         texts.mapInArrow(find_anchors, "route long, gram long, doc_id long, version long, site long")
@@ -270,8 +278,11 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 else:
                     rows.append((route, None, None, None, distance, more, context))
                     rows += [(m[2] ^ (m[1] or 0), *m, distance, more, None) for m in members]
-            for at in range(0, len(rows), 10_000):
-                yield _table(dict(zip(kinds, zip(*rows[at : at + 10_000]))), kinds)
+                while len(rows) >= 5_000:
+                    yield _table(dict(zip(kinds, zip(*rows[:5_000]))), kinds)
+                    del rows[:5_000]
+            if rows:
+                yield _table(dict(zip(kinds, zip(*rows))), kinds)
 
         for batch in batches:
             columns = [batch.column(n).to_pylist() for n in ("doc_id", "version", "text", "sites")]
@@ -282,10 +293,10 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     context = raw[start : start + more + window]
                     seen.setdefault((distance, context), []).append((doc_id, version, start))
                     size += len(context) + 300
-            if size > 64 << 20:
-                yield from settle()
-                seen.clear()
-                size = 0
+                if size > CONTEXT_BYTES:
+                    yield from settle()
+                    seen.clear()
+                    size = 0
         yield from settle()
 
     def compare_contexts(batches: Iterator) -> Iterator:
@@ -294,25 +305,35 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         import pyarrow.compute as pc
 
         kinds = {n: pa.int64() for n in ("doc_id", "version", "start", "end")}
-        kept = []
+
+        def compare(rows: pa.Table):
+            """Contexts of whole groups, sorted by route."""
+            groups = np.unique(rows["route"].to_numpy(), return_inverse=True)[1]
+            distance, more = rows["distance"].to_numpy(), rows["more"].to_numpy()
+            first, last = repeated_windows(rows["context"].to_pylist(), distance, more, groups, window)
+            hit = pa.array((first >= 0) & rows["version"].is_valid().to_numpy())
+            start = rows["start"].fill_null(0).to_numpy()
+            found = pa.table(
+                [rows["doc_id"], rows["version"], pa.array(start + first), pa.array(start + last + window)], names=list(kinds)
+            )
+            yield from found.filter(hit).to_batches(max_chunksize=50_000)
+
+        held = None
         for batch in batches:
             done = batch.filter(pc.is_null(batch.column("context")))
             if done.num_rows:
                 ends = pc.add(pc.add(done.column("start"), done.column("more")), window)
                 yield pa.RecordBatch.from_arrays([*(done.column(n) for n in ("doc_id", "version", "start")), ends], list(kinds))
-            kept.append(batch.filter(pc.is_valid(batch.column("context"))))
-        if not kept or not sum(k.num_rows for k in kept):
-            return
-        rows = pa.Table.from_batches(kept).sort_by("route")
-        groups = np.unique(rows["route"].to_numpy(), return_inverse=True)[1]
-        distance, more = rows["distance"].to_numpy(), rows["more"].to_numpy()
-        first, last = repeated_windows(rows["context"].to_pylist(), distance, more, groups, window)
-        hit = pa.array((first >= 0) & rows["version"].is_valid().to_numpy())
-        start = rows["start"].fill_null(0).to_numpy()
-        found = pa.table(
-            [rows["doc_id"], rows["version"], pa.array(start + first), pa.array(start + last + window)], names=list(kinds)
-        )
-        yield from found.filter(hit).to_batches(max_chunksize=50_000)
+            fresh = pa.Table.from_batches([batch.filter(pc.is_valid(batch.column("context")))])
+            held = fresh if held is None else pa.concat_tables([held, fresh])
+            if held.nbytes > COMPARED_BYTES:
+                # The last group may go on in the next batch.
+                whole = int(np.searchsorted(held["route"].to_numpy(), held["route"][-1].as_py()))
+                if whole:
+                    yield from compare(held.slice(0, whole))
+                    held = held.slice(whole).combine_chunks()
+        if held is not None and held.num_rows:
+            yield from compare(held)
 
     spans = (
         texts.join(sites, own)
@@ -322,6 +343,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             "route long, doc_id long, version long, start long, distance long, more long, context binary",
         )
         .repartition("route")
+        .sortWithinPartitions("route")
         .mapInArrow(compare_contexts, "doc_id long, version long, start long, end long")
         .groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
         .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_found"))

@@ -8,22 +8,29 @@ import struct
 
 from linkrec.llm.common import END_OF_TEXT, worker_state
 
-# Pieces remembered by each Python worker: about 200 bytes apiece.
-REMEMBERED_PIECES = 400_000
-# New pieces encoded at once; longer runs take more memory and time.
-RUN_PIECES = 500
-
-_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_HEAD = "\0"  # marks a text's first piece, which has no space before it
+# Words remembered by each Python worker: about 200 bytes apiece.
+REMEMBERED_WORDS = 600_000
+# New words encoded at once; longer runs take more memory and time.
+RUN_WORDS = 500
+
+# How byte-level tokenizers cut a text before they merge bytes; no merge crosses a cut.
+# Written for ``re``, which has no classes for letters and numbers.
+_parts = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+").findall
+# Characters that ``re`` sees otherwise (numbers that are not digits, separators U+001C to U+001F)
+# or that Unicode may have added since a tokenizer was built: everything outside these ranges.
+_doubtful = re.compile(
+    "[^\\x00-\\x1B\\x20-\\xB1\\xB4-\\xB8\\xBA\\xBB\\xBF-\\u052F\\u1E00-\\u1EFF\\u2000-\\u2064"
+    "\\u20A0-\\u20BF\\u2100-\\u214F\\u2190-\\u23FF\\u2500-\\u2775\\u3041-\\u3096\\u30A0-\\u30FF\\u4E00-\\u9FA5\\uAC00-\\uD7A3]"
+).search
 
 
 class TextEncoder:
-    """Encodes texts piece by piece and remembers the ids of pieces seen before.
+    """Encodes texts word by word and remembers the ids of words seen before.
 
-    Byte-level BPE tokenizers never merge across the border before a single
-    space that stands between two other characters.  A text can therefore be
-    cut there and each distinct piece encoded once; the ids are those of the
-    whole text.  ``check_borders`` says whether a tokenizer file behaves so.
+    Byte-level BPE tokenizers cut a text by a fixed pattern and encode each part by
+    itself, so each distinct part needs to be encoded once; the ids are those of the
+    whole text.  Texts with one of the tokenizer's added tokens or with characters that
+    may be cut otherwise are encoded whole, as are all texts of other kinds of tokenizers.
     """
 
     def __init__(self, path: str):
@@ -32,16 +39,16 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.by_word = self._cuts_by_pattern()
         self.known: dict[str, bytes] = {}
-        self.by_piece = self.check_borders()
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.opens = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         for token, number in vocabulary.items():
             self.opens[number] = token.startswith("\u0120")  # how byte-level vocabularies write a space
 
-    def check_borders(self) -> bool:
-        """True for byte-level pre-tokenizers that split with the usual pattern and add no prefix."""
+    def _cuts_by_pattern(self) -> bool:
+        """True for byte-level tokenizers that cut with the usual pattern and change nothing before."""
         import json
 
         layout = json.loads(self.tokenizer.to_str())
@@ -57,52 +64,36 @@ class TextEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
 
-    def _pieces(self, pieces: list[str]) -> dict[str, bytes]:
-        """The ids of each piece.  Pieces without white space at their borders are encoded as one text."""
+    def _word_ids(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each word.  Words that begin with their only space are encoded as one text."""
         import numpy as np
 
-        run = [p for p in pieces if p[:1] != _HEAD and " " not in p]
+        run = [w for w in words if w[0] == " " and not w[1:2].isspace() and len(w) > 1]
         found = {}
         if run:
-            ids = self._ids([" " + " ".join(run)])[0]
+            ids = self._ids(["".join(run)])[0]
             borders = [*(4 * np.flatnonzero(self.opens[np.frombuffer(ids, "<u4")])).tolist(), len(ids)]
             if len(borders) == len(run) + 1:
-                found = {p: ids[a:b] for p, a, b in zip(run, borders, borders[1:])}
-        rest = [p for p in pieces if p not in found]
-        found.update(zip(rest, self._ids([p[1:] if p[:1] == _HEAD else " " + p for p in rest])))
+                found = {w: ids[a:b] for w, a, b in zip(run, borders, borders[1:])}
+        rest = [w for w in words if w not in found]
+        found.update(zip(rest, self._ids(rest)))
         return found
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers, the end id last; null is empty."""
         end, known = END_OF_TEXT.to_bytes(4, "little"), self.known
         texts = [t or "" for t in texts]
-        if not self.by_piece or any(_HEAD in t for t in texts):
-            return [ids + end for ids in self._ids(texts)]
-        cut = [(_HEAD + t).split(" ") for t in texts]
-        fresh = set().union(*cut).difference(known)
-        # White space beside a space: such a text must be cut with more care.
-        odd = {p for p in fresh if not p or p.strip() != p}
-        once: dict[str, bytes] = {}
-        if odd:
-            for at, pieces in enumerate(cut):
-                if not odd.isdisjoint(pieces):
-                    first, *others = _SINGLE_SPACE.split(texts[at])
-                    cut[at] = [_HEAD + first, *others]
-            fresh = set().union(*cut).difference(known)
-            # These stand at the end of a text; elsewhere they would mean something else.
-            ends = [p for p in fresh if p[-1].isspace()]
-            once = dict(zip(ends, self._ids([p[1:] if p[:1] == _HEAD else " " + p for p in ends])))
-            fresh.difference_update(ends)
-        new = list(fresh)
-        for at in range(0, len(new), RUN_PIECES):
-            known.update(self._pieces(new[at : at + RUN_PIECES]))
-        if once:
-            found = [b"".join([once.get(p) or known.get(p, b"") for p in pieces]) + end for pieces in cut]
-        else:
-            found = [b"".join(map(known.__getitem__, pieces)) + end for pieces in cut]
-        if len(known) > REMEMBERED_PIECES:  # common pieces came early; these are rare
-            for piece in fresh:
-                del known[piece]
+        whole = {i for i, t in enumerate(texts) if not self.by_word or _doubtful(t) or any(token in t for token in self.added)}
+        cut = [[] if i in whole else _parts(t) for i, t in enumerate(texts)]
+        new = list(set().union(*cut).difference(known))
+        for at in range(0, len(new), RUN_WORDS):
+            known.update(self._word_ids(new[at : at + RUN_WORDS]))
+        found = [b"".join(map(known.__getitem__, words)) + end for words in cut]
+        for i in whole:
+            found[i] = self._ids([texts[i]])[0] + end
+        if len(known) > REMEMBERED_WORDS:  # common words came early; these are rare
+            for word in new:
+                del known[word]
         return found
 
 

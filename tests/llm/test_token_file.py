@@ -24,7 +24,6 @@ def whole(tokenizer_file):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
 
 
@@ -32,11 +31,29 @@ def test_pieces_give_the_ids_of_whole_texts(tokenizer_file, whole):
     letters = random.Random(1)
     texts = TEXTS + ["".join(letters.choice(" \n\t'aB1.é ") for _ in range(60)) for _ in range(400)]
     encoder = TextEncoder(tokenizer_file)
-    assert encoder.by_piece
+    assert encoder.by_word
     for text, ids in zip(texts, encoder.encode(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == whole(text), repr(text)
 
 
+def test_all_characters_are_cut_as_the_tokenizer_does(tokenizer_file, whole):
+    encoder = TextEncoder(tokenizer_file)
+    characters = [chr(c) for c in range(0x11000) if not 0xD800 <= c < 0xE000]
+    for at in range(0, len(characters), 64):
+        part = characters[at : at + 64]
+        for text in ("".join(f"a{c}1{c}!{c} {c}x {c}{c}" for c in part), *(("a" + part[0] + "1", "'" + part[0] + "s"))):
+            assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == whole(text), repr(text[:40])
+        for c in part[:: 1 if at < 0x600 else 16]:
+            text = f"a{c}1{c}!{c} {c}x"
+            assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == whole(text), repr(text)
+
+
+def test_added_tokens_keep_their_own_id(tokenizer_file, whole):
+    text = "one<|endoftext|> two"
+    assert 50256 in whole(text)
+    assert np.frombuffer(TextEncoder(tokenizer_file).encode([text])[0], "<u4").tolist() == whole(text)
+
+
 @pytest.mark.parametrize("ids", [[], [0], [255, 256, 70_000, 2**32 - 1], list(range(0, 60_000, 7)), [1] * 5000])
 def test_levels_give_back_any_token(ids):
     levels = token_file.TokenLevels(token_file.encode_levels(ids))
