@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from linkrec.llm import exact_dedup, quality, repeated_text, simhash
@@ -88,7 +89,10 @@ def test_near_groups_match_brute_force(spark):
     assert simhash.drop_near_duplicates(docs).count() == len(set(component.values()))
 
 
-def test_repeated_strings_match_brute_force(spark):
+@pytest.mark.parametrize("at_once", [4 << 20, 1000])
+def test_repeated_strings_match_brute_force(spark, monkeypatch, at_once):
+    monkeypatch.setattr(repeated_text, "COMPARED_BYTES", at_once)
+    monkeypatch.setattr(repeated_text, "CONTEXT_BYTES", at_once)
     rows = _corpus()
     raw = {i: (t or "").encode() for i, t in rows}
     seen = defaultdict(int)
