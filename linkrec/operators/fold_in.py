@@ -26,29 +26,43 @@ def _solve(gram: np.ndarray, right: np.ndarray, n: int, reg: float) -> np.ndarra
     return np.linalg.solve(gram + reg * n * np.eye(len(right)), right)
 
 
-def fold_in(ratings: DataFrame, factors: DataFrame, reg: float, part_ratings: int = PART_RATINGS) -> DataFrame:
-    """One vector for each rater: ``id, n_ratings, features ARRAY<DOUBLE>``.
+def deal_ratings(ratings: DataFrame, factors: DataFrame, part_ratings: int) -> tuple[DataFrame, DataFrame]:
+    """Ratings with the vector of what they rate, dealt into parts that one task can hold; and each rater's parts.
 
-    ``ratings`` has ``id`` (who is to get a vector), ``other`` (an id of ``factors``) and
-    ``rating``, each pair once.  Ratings whose ``other`` has no factor row do not count; an id
-    left without ratings gets no row.
+    A rater with more than ``part_ratings`` ratings is their parts' ``_owner`` and is split
+    by what they rated.  All others are dealt whole into parts without an owner.
     """
-    ship_package(ratings.sparkSession)
     fixed = factors.select(F.col("id").cast("long").alias("other"), "features")
     rows = ratings.select(F.col("id").cast("long").alias("id"), F.col("other").cast("long").alias("other"), F.col("rating").cast("double").alias("rating"))
     rows = written(rows.join(fixed.select("other"), "other", "left_semi"), "known-ratings")
     counts = rows.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
     blocks = max(1, -(-rows.count() // part_ratings))
-    busy = F.col("n") > part_ratings
-    parts = F.ceil(F.col("n") / part_ratings)
+    busy, parts = F.col("n") > part_ratings, F.ceil(F.col("n") / part_ratings)
+    owner = F.when(busy, F.col("id")).alias("_owner")
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks).cast("long"))
     dealt = rows.join(counts, "id").join(fixed, "other").select(
-        "id",
-        "n",
-        "rating",
-        "features",
-        F.when(busy, F.col("id")).alias("_owner"),
-        F.when(busy, F.pmod(F.xxhash64("other"), parts)).otherwise(F.pmod(F.xxhash64("id"), F.lit(blocks))).alias("_part"),
+        "id", "other", "n", "rating", "features", owner, F.when(busy, F.pmod(F.xxhash64("other"), parts)).otherwise(block).alias("_part")
     )
+    every = F.when(busy, F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(block))
+    return dealt, counts.select("id", "n", owner, F.explode(every).alias("_part"))
+
+
+def added_up(shares: DataFrame) -> DataFrame:
+    """The entry-wise sum of the arrays ``values`` of each ``id, n_ratings``."""
+    entries = shares.select("id", "n_ratings", F.posexplode("values").alias("at", "value"))
+    sums = entries.groupBy("id", "n_ratings", "at").agg(F.sum("value").alias("value"))
+    return sums.groupBy("id", "n_ratings").agg(F.sort_array(F.collect_list(F.struct("at", "value")))["value"].alias("values"))
+
+
+def fold_in(ratings: DataFrame, factors: DataFrame, reg: float, part_ratings: int = PART_RATINGS) -> DataFrame:
+    """One vector for each rater: ``id, n_ratings, features ARRAY<DOUBLE>``.
+
+    ``ratings`` has ``id`` (who is to get a vector), ``other`` (an id of ``factors``) and
+    ``rating``, each pair once.  Ratings whose ``other`` has no factor row do not count; an id
+    left without ratings gets no row.
+    """
+    ship_package(ratings.sparkSession)
+    dealt, _ = deal_ratings(ratings, factors, part_ratings)
 
     def sums(group: pa.Table) -> pa.Table:
         """A finished vector for each id, or for a busy one its share of the system."""
@@ -71,12 +85,7 @@ def fold_in(ratings: DataFrame, factors: DataFrame, reg: float, part_ratings: in
     solved = written(
         dealt.groupBy("_owner", "_part").applyInArrow(sums, "id long, n_ratings long, whole boolean, values array<double>"), "folded-in"
     )
-    shares = solved.where(~F.col("whole")).select("id", "n_ratings", F.posexplode("values").alias("at", "value"))
-    entry = F.struct("at", "value")
-    systems = (
-        shares.groupBy("id", "n_ratings", "at").agg(F.sum("value").alias("value"))
-        .groupBy("id", "n_ratings").agg(F.sort_array(F.collect_list(entry))["value"].alias("values"))
-    )
+    systems = added_up(solved.where(~F.col("whole")))
 
     def finish(n: pa.Array, values: pa.Array) -> pa.Array:
         solutions = []

@@ -56,7 +56,7 @@ def mean_squared_error(residual_rows: DataFrame, error_col: str = "error") -> Da
     )
 
 
-def _exact_scores(users: np.ndarray, items: np.ndarray) -> np.ndarray:
+def exact_scores(users: np.ndarray, items: np.ndarray) -> np.ndarray:
     """``users @ items.T`` accumulated dimension by dimension, left to right.
 
     This is the same sequence of double operations as ``dot``, so equal
@@ -69,7 +69,7 @@ def _exact_scores(users: np.ndarray, items: np.ndarray) -> np.ndarray:
     return acc
 
 
-def _matrix(table) -> np.ndarray:
+def factor_matrix(table) -> np.ndarray:
     values = table["features"].combine_chunks()
     return values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(values), -1)
 
@@ -101,10 +101,10 @@ def _best_in_block(users, items, k: int):
     user_ids, item_ids = users["id"].to_numpy(), items["id"].to_numpy()
     found = []
     if len(user_ids) and len(item_ids):
-        user_matrix, item_matrix = _matrix(users), _matrix(items)
+        user_matrix, item_matrix = factor_matrix(users), factor_matrix(items)
         known = users["known"].combine_chunks() if "known" in users.column_names else None
         for start in range(0, len(user_ids), USER_CHUNK):
-            scores = _exact_scores(user_matrix[start : start + USER_CHUNK], item_matrix)
+            scores = exact_scores(user_matrix[start : start + USER_CHUNK], item_matrix)
             if known is not None:
                 _hide_known(scores, pa.concat_arrays([known[start : start + USER_CHUNK]]), item_ids)
             row, item = best_of(scores, item_ids, k)

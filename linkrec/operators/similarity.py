@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrec.operators.scoring import _exact_scores, _matrix, best_of
+from linkrec.operators.scoring import exact_scores, factor_matrix, best_of
 from linkrec.session import ship_package, written
 
 # Vectors compared in one task on either side.
@@ -38,7 +38,7 @@ def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """All cosines; equal vectors give exactly 1, and equal pairs of vectors equal values."""
     # Summed in the order of the dot products.
     of_a, of_b = (sum(m[:, j] * m[:, j] for j in range(m.shape[1])) for m in (a, b))
-    return _exact_scores(a, b) / np.sqrt(of_a[:, None] * of_b[None, :])
+    return exact_scores(a, b) / np.sqrt(of_a[:, None] * of_b[None, :])
 
 
 def _closest(left: pa.Table, right: pa.Table, k: int) -> pa.Table:
@@ -46,7 +46,7 @@ def _closest(left: pa.Table, right: pa.Table, k: int) -> pa.Table:
     ids, others = left["id"].to_numpy(), right["id"].to_numpy()
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(ids) and len(others):
-        a, b = _matrix(left), _matrix(right)
+        a, b = factor_matrix(left), factor_matrix(right)
         for start in range(0, len(ids), CHUNK):
             cosines = _cosines(a[start : start + CHUNK], b)
             cosines[ids[start : start + CHUNK, None] == others[None, :]] = -np.inf
@@ -74,12 +74,12 @@ def most_similar(factors: DataFrame, k: int = 10, block: int = BLOCK) -> DataFra
     empty = "id long, position int, other long, similarity double"
     if not len(sample):
         return spark.createDataFrame([], empty)
-    centres = spark.sparkContext.broadcast(_units(_matrix(sample)))
+    centres = spark.sparkContext.broadcast(_units(factor_matrix(sample)))
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                cosines = _units(_matrix(pa.Table.from_batches([batch]))) @ centres.value.T
+                cosines = _units(factor_matrix(pa.Table.from_batches([batch]))) @ centres.value.T
                 nearest = cosines.argmax(axis=1)
                 angle = np.arccos(np.clip(cosines[np.arange(len(nearest)), nearest], -1, 1))
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(nearest), pa.array(angle)], names=["id", "features", "centre", "angle"])
@@ -101,7 +101,7 @@ def most_similar(factors: DataFrame, k: int = 10, block: int = BLOCK) -> DataFra
         centre, split, angle = reach.value
         for batch in batches:
             if batch.num_rows:
-                to_centre = np.arccos(np.clip(_units(_matrix(pa.Table.from_batches([batch]))) @ centres.value.T, -1, 1))
+                to_centre = np.arccos(np.clip(_units(factor_matrix(pa.Table.from_batches([batch]))) @ centres.value.T, -1, 1))
                 best = np.cos(np.clip(to_centre[:, centre] - angle - SLACK, 0, np.pi)) + SLACK
                 row, at = np.nonzero(best >= batch.column("floor").to_numpy(zero_copy_only=False)[:, None])
                 for start in range(0, len(row), BLOCK):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrec.operators import ratings as rt
-from linkrec.operators import scoring, similarity, tables, users
+from linkrec.operators import front_page, scoring, similarity, tables, users
 from linkrec.plans import recommender as rec
 from linkrec.session import new_work_path
 from linkrec.sources.read import read_table
@@ -124,6 +124,17 @@ def similar_posts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return alike.select(F.col("id").alias("post_id"), "position", F.col("other").alias("similar_post_id"), "similarity")
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each recommended post the user's own vote behind it, to show as "because you voted on"."""
+    user_factors, item_factors, dictionary = _model(spark, data_dir)
+    return rec.explain_recommendations(_votes(spark, data_dir), dictionary, user_factors, item_factors, k)
+
+
+def predict_front_page(spark: SparkSession, data_dir: str, cutoff: str = "2016-05-01 00:00:00") -> DataFrame:
+    """How likely is each post published since a date to reach the front page, judged by its first write?"""
+    return front_page.predict(read_table(spark, data_dir, "post_log"), cutoff)
+
+
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the catalogue the top-ten lists reach, and the most recommended post."""
     _, item_factors, _ = _model(spark, data_dir)

@@ -17,7 +17,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkrec.operators import fold_in, scoring
+from linkrec.operators import explanation, fold_in, scoring
 from linkrec.operators.ratings import DOWN_WEIGHT, UP_WEIGHT, votes_to_ratings
 from linkrec.operators.users import index_users
 from linkrec.session import shared_dir, written
@@ -308,6 +308,37 @@ def recommend_new_posts(votes: DataFrame, users: DataFrame, user_factors: DataFr
     return top.join(about, "post_id").select("username", "position", "post_id", "score", "n_ratings")
 
 
+def explain_recommendations(
+    votes: DataFrame,
+    users: DataFrame,
+    user_factors: DataFrame,
+    item_factors: DataFrame,
+    k: int = 10,
+    part_ratings: int = fold_in.PART_RATINGS,
+) -> DataFrame:
+    """Each user's k best posts, with the own vote that speaks most for each.
+
+    Columns: ``username, position, post_id, because_post_id, is_up, contribution``; the last
+    three are null if the user has no vote on another post that the model knows.
+    """
+    lists = written(recommend_for_users(user_factors, item_factors, users, k), "recommended").drop("score")
+    lists = lists.join(users, "username")
+    rating = F.when(F.col("is_up"), F.lit(UP_WEIGHT)).otherwise(F.lit(DOWN_WEIGHT)).alias("rating")
+    ratings = votes.join(users, "username").select(F.col("user_id").alias("id"), F.col("post_id").alias("other"), rating)
+    wanted = lists.select(F.col("user_id").alias("id"), "position", F.col("post_id").alias("item"))
+    reasons = explanation.strongest_ratings(ratings, wanted, item_factors, REG_PARAM, part_ratings)
+    reasons = reasons.select(
+        F.col("id").alias("user_id"),
+        "position",
+        F.col("other").alias("because_post_id"),
+        (F.col("rating") > 0).alias("is_up"),
+        "contribution",
+    )
+    return lists.join(reasons, ["user_id", "position"], "left").select(
+        "username", "position", "post_id", "because_post_id", "is_up", "contribution"
+    )
+
+
 def backtest(votes: DataFrame, cutoff: str, k: int = 10, blocks: int = ALS_BLOCKS, **fit_options) -> DataFrame:
     """Train on votes before ``cutoff`` and count recommended posts that users up-voted afterwards.
 
