@@ -1,9 +1,10 @@
 """Chat records of any known layout as one marked-up text with a loss mask, in DataFrame operations only.
 
-A row's fingerprint is the hash of the nested field paths that hold something
-in it.  Each layout declares the paths it is made of and how they map to turns;
-a row is converted by the layout whose fingerprint it has.  So one table may mix
-prompts with completions, instructions with inputs and lists of messages.
+Each layout declares the nested field paths it is made of and how they map to turns.
+A row's fingerprint for a layout is the hash of those of its paths that hold something
+in the row.  The largest layout whose fingerprint is complete converts the row.  So one
+table may mix prompts with completions, instructions with inputs and lists of messages,
+and further filled columns do no harm.
 
 The template marks every turn.  Control strings inside a text get a backslash
 after their first character, one more if they have some already, so a text can
@@ -103,14 +104,13 @@ def fingerprint(records: DataFrame, known: set[str]) -> Column:
 
 
 def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
-    """Each row's turns by the layout with the row's fingerprint; null if no layout has it."""
+    """Each row's turns by the largest layout that is complete in it, the first of equally large ones; null if none is."""
     available = set(field_paths(records.schema))
-    known = {path for layout in layouts for path in layout.paths}
-    found, chosen = fingerprint(records, known), F.lit(None).cast("array<struct<role:string,text:string>>")
-    for layout in layouts:
+    chosen = F.lit(None).cast("array<struct<role:string,text:string>>")
+    for layout in sorted(reversed(layouts), key=lambda x: len(x.paths)):  # the last that fits is used
         if set(layout.paths) <= available:
-            own = F.xxhash64(F.lit(",".join(sorted(layout.paths))))
-            chosen = F.when(found == own, layout.turns()).otherwise(chosen)
+            complete = F.xxhash64(F.lit(",".join(sorted(layout.paths))))
+            chosen = F.when(fingerprint(records, set(layout.paths)) == complete, layout.turns()).otherwise(chosen)
     return chosen
 
 

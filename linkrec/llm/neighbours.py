@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -162,20 +164,26 @@ def nearest(
     """Each query's k nearest vectors: query_id, rank (from 1), vec_id, score.
 
     Both tables have ``vec_id`` and a vector column; a row never finds its own id.
-    Vectors that are null, zero, not finite or of another dimension than most take
-    no part.  With fewer candidates than k, all are returned.
+    Vectors that are null, zero or not finite take no part.  With fewer
+    candidates than k, all are returned.  Only vectors of one length have an inner
+    product, so each length is searched by itself, with a tree of its own.
     """
-    import numpy as np
-
     spark = common.prepare(vectors)
-    rows = usable(vectors.where("vec_id IS NOT NULL"), vector).select("vec_id", F.col(vector).cast("array<double>").alias("v"))
-    common_size = rows.groupBy(F.size("v").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    result = "query_id long, rank int, vec_id long, score double"
-    if common_size is None:
-        return spark.createDataFrame([], result)
-    rows = rows.where(F.size("v") == common_size["d"])
-    asked = usable(queries.where("vec_id IS NOT NULL"), vector).select("vec_id", F.col(vector).cast("array<double>").alias("v"))
-    asked = asked.where(F.size("v") == common_size["d"])
+
+    def searchable(table: DataFrame) -> tuple[DataFrame, set[int]]:
+        rows = usable(table.where("vec_id IS NOT NULL"), vector).select("vec_id", F.col(vector).cast("array<double>").alias("v"))
+        return rows, {r["d"] for r in rows.select(F.size("v").alias("d")).distinct().collect()}
+
+    (rows, held), (asked, wanted) = searchable(vectors), searchable(queries)
+    found = [_nearest(rows.where(F.size("v") == d), asked.where(F.size("v") == d), k, recall) for d in sorted(held & wanted)]
+    if not found:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.unionByName, found)
+
+
+def _nearest(rows: DataFrame, asked: DataFrame, k: int, recall: float) -> DataFrame:
+    """``nearest`` for tables (vec_id, v) whose vectors all have one length."""
+    import numpy as np
 
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS).toArrow()
     tree = Tree(matrix(sample["v"]))
@@ -216,42 +224,46 @@ def nearest(
         if places:
             needed = sorted(places)[min(len(places) - 1, math.ceil(recall * len(places)))]
 
-    n_blocks = max(1, math.ceil(asked.count() / CHUNK_QUERIES))
     bins, chunks = bins_of(sizes)
 
+    def opened(leaves: Iterable[int]) -> set[int]:
+        """The bins that a query searches: enough leaves for the wanted recall and for k candidates."""
+        found, visited, seen = set(), 0, 0
+        for leaf in leaves:
+            if leaf in sizes:
+                if visited >= needed and seen > k:
+                    break
+                visited, seen = visited + 1, seen + sizes[leaf]
+                found.add(bins[leaf])
+        return found
+
+    # A bin's vectors are copied once for each block of the queries that search it, as the trial queries foretell.
+    popular, n_asked = Counter(b for leaves in tree.visits(trial) for b in opened(leaves)), asked.count()
+    blocks = [math.ceil(max(1, n_asked * (popular[b] + 1) / (len(trial) + 1) / CHUNK_QUERIES)) for b in range(len(chunks))]
+
     def visiting(batches: Iterator) -> Iterator:
-        """A query once for each chunk of every bin with a leaf that it visits; enough leaves for k candidates."""
+        """A query once for each chunk of every bin that it searches."""
         import pyarrow as pa
 
         for batch in batches:
-            places, bin_of, chunk_of = [], [], []
+            places, parts = [], []
+            mixed = batch.column("vec_id").to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
             for row, leaves in enumerate(tree.visits(matrix(batch.column("v")))):
-                seen = visited = 0
-                opened = set()
-                for leaf in leaves:
-                    if leaf not in sizes:
-                        continue
-                    if visited >= needed and seen > k:
-                        break
-                    visited, seen = visited + 1, seen + sizes[leaf]
-                    opened.add(bins[leaf])
-                for b in opened:
+                for b in opened(leaves):
                     places += [row] * chunks[b]
-                    bin_of += [b] * chunks[b]
-                    chunk_of += range(chunks[b])
+                    parts += [(b, chunk, int(mixed[row]) % blocks[b]) for chunk in range(chunks[b])]
             for at in range(0, len(places), 10_000):
                 part = batch.take(pa.array(places[at : at + 10_000], pa.int64()))
-                more = [pa.array(x[at : at + 10_000], pa.int32()) for x in (bin_of, chunk_of)]
-                yield pa.RecordBatch.from_arrays([*part.columns, *more], ["vec_id", "v", "bin", "chunk"])
+                more = [pa.array(x, pa.int32()) for x in zip(*parts[at : at + 10_000])]
+                yield pa.RecordBatch.from_arrays([*part.columns, *more], ["vec_id", "v", *keys])
 
-    visits = asked.mapInArrow(visiting, "vec_id long, v array<double>, bin int, chunk int")
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")
-    of_leaf = F.create_map(*[x for leaf, b in bins.items() for x in (F.lit(leaf), F.struct(F.lit(b), F.lit(chunks[b])))])
+    keys = ["bin", "chunk", "block"]
+    visits = asked.mapInArrow(visiting, "vec_id long, v array<double>, bin int, chunk int, block int")
+    of_leaf = F.create_map(*[x for leaf, b in bins.items() for x in (F.lit(leaf), F.struct(*map(F.lit, (b, chunks[b], blocks[b]))))])
     chunk = F.pmod(F.xxhash64("vec_id", F.lit(2)), F.col("_of.col2")).cast("int")
     members = index.withColumn("_of", F.element_at(of_leaf, F.col("leaf")))
-    members = members.select("vec_id", "v", F.col("_of.col1").alias("bin"), chunk.alias("chunk"))
-    members = members.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    keys = ["bin", "chunk", "block"]
+    every = F.explode(F.sequence(F.lit(0), F.col("_of.col3") - 1))
+    members = members.select("vec_id", "v", F.col("_of.col1").alias("bin"), chunk.alias("chunk"), every.alias("block"))
 
     def searched(questions, held):
         import pyarrow as pa
@@ -262,5 +274,5 @@ def nearest(
         ids = [t["vec_id"].to_numpy() for t in (questions, held)]
         return pa.table([pa.array(c) for c in best(matrix(questions["v"]), ids[0], matrix(held["v"]), ids[1], k)], names=names)
 
-    pairs = visits.withColumn("block", block).groupBy(*keys).cogroup(members.groupBy(*keys)).applyInArrow(searched, pair)
+    pairs = visits.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInArrow(searched, pair)
     return _ranked(pairs, k).select("query_id", "rank", "vec_id", "score")

@@ -78,8 +78,10 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = CAPACITY) ->
     gapless from offset 0.  Rows with a null, zero or negative length take no
     room and get nulls; a row longer than the capacity is an error.  Repeated
     rows are packed one by one, and an empty table gives an empty result.
+    Columns that already have the names of the two new ones are replaced.
     """
     spark = common.prepare(pieces)
+    pieces = pieces.drop("sequence_id", "offset")
     schema = T.StructType(
         [*pieces.schema.fields, T.StructField("_part", T.IntegerType()), T.StructField("_nth", T.LongType())]
     )

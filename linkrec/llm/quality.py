@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,8 @@ TRAINING_DOCUMENTS = 50_000
 # wider margin lets in many texts of repeated words, and a narrower one mostly costs good text.
 QUANTILE = 0.99
 MARGIN = 1.05
+# Limits are exact to one such part of a nat, and the same in every run.
+SCORE_STEPS = 10_000
 # Short texts are judged as if so many bytes of average trusted text stood before them.
 PRIOR_BYTES = 100
 
@@ -109,12 +111,27 @@ def surprise(docs: DataFrame, model: tuple, kept: list[str]) -> DataFrame:
     return docs.select(list(dict.fromkeys([*kept, "text"]))).mapInArrow(scored, schema)
 
 
+def limits_by_language(scored: DataFrame) -> DataFrame:
+    """The quantile of ``_score`` for each ``lang``, and for all rows together under a null ``lang``.
+
+    Scores are counted on a fixed grid, so neither the order nor the number of partitions matters.
+    """
+    counts = scored.groupBy("lang", F.ceil(F.col("_score") * SCORE_STEPS).alias("_step")).agg(F.count(F.lit(1)).alias("_n"))
+    groups = F.explode(F.array_distinct(F.array("lang", F.lit(None))))
+    counts = counts.select(groups.alias("lang"), "_step", "_n").groupBy("lang", "_step").agg(F.sum("_n").alias("_n"))
+    of_lang = Window.partitionBy("lang")
+    reached = F.sum("_n").over(of_lang.orderBy("_step")) >= QUANTILE * F.sum("_n").over(of_lang)
+    counts = counts.withColumn("_reached", reached).where("_reached")
+    return counts.groupBy("lang").agg((F.min("_step") / SCORE_STEPS).alias("_limit"))
+
+
 def _judged(docs: DataFrame, labels: DataFrame, kept: list[str]) -> DataFrame:
     """Per document: the columns ``kept``, which include doc_id and lang, and all that ``judge`` tells of it."""
     trusted = trusted_ids(labels)
     rows = common.stored(surprise(docs, train(docs, trusted), kept), "surprise")
     known = rows.select("doc_id", "lang", "_bytes", "_loss").join(trusted, "doc_id", "left_semi").where("_bytes > 0")
-    per_byte = (F.sum("_loss") / F.sum("_bytes")).alias("_usual")
+    # Whole thousandths add up alike in any order.
+    per_byte = (F.sum(F.round(F.col("_loss") * 1000).cast("long")) / 1000 / F.sum("_bytes")).alias("_usual")
     overall = known.agg(per_byte).first()["_usual"] or 0.0
     usual = known.where("lang IS NOT NULL").groupBy("lang").agg(per_byte)
 
@@ -124,10 +141,9 @@ def _judged(docs: DataFrame, labels: DataFrame, kept: list[str]) -> DataFrame:
         # A row per language: sent to the documents, which may hold whole texts and are not shuffled.
         return table.join(F.broadcast(usual), "lang", "left").withColumn("_score", score)
 
-    quantile = F.percentile_approx("_score", F.lit(QUANTILE), F.lit(10_000))
-    scored = with_score(known)
-    limits = scored.where("lang IS NOT NULL").groupBy("lang").agg(quantile.alias("_limit"))
-    any_limit = scored.agg(quantile).first()[0]
+    limits = common.stored(limits_by_language(with_score(known)), "limits")
+    overall_limit = limits.where("lang IS NULL").first()
+    any_limit = overall_limit["_limit"] if overall_limit else None
     limit = F.coalesce("_limit", F.lit(any_limit).cast("double"))
     accepted = (F.col("_bytes") > 0) & F.coalesce(F.exp("_score") <= F.exp(limit) * MARGIN, F.lit(True))
     return with_score(rows).join(F.broadcast(limits), "lang", "left").select(

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from linkrec.llm import exact_dedup, quality, repeated_text, simhash
@@ -69,6 +70,21 @@ def test_fingerprints_near_each_other_always_share_an_anchor():
         assert set(first) & set(second) and len(set(first)) == len(first)
 
 
+def _plain_fingerprint(text, n=4):
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    if not words:
+        return 0
+    hashes = [xxhash.xxh64(" ".join(words[i : i + n]).encode(), seed=42).intdigest() for i in range(max(1, len(words) - n + 1))]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
+def test_fingerprints_equal_a_plain_count_of_bits(spark):
+    texts = [t for _, t in _corpus()] + ["É Ä one TWO", "one", "a\x1cb c\x0bd\xa0e f", "x y z w", "tie tie tie tie tie"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.word & (2**64 - 1) for r in simhash.fingerprints(docs).collect()}
+    assert found == {i: _plain_fingerprint(t) for i, t in enumerate(texts)}
+
+
 def test_near_groups_match_brute_force(spark):
     rows = _corpus()
     r = random.Random(8)
@@ -77,7 +93,7 @@ def test_near_groups_match_brute_force(spark):
         for _ in range(r.randrange(4)):
             words[r.randrange(len(words))] = "changed"
         rows.append((100 + i, " ".join(words)))
-    words = {i: simhash.fingerprint(t) for i, t in rows}
+    words = {i: _plain_fingerprint(t) for i, t in rows}
     component = {i: i for i, _ in rows}
     for _ in rows:
         for a in component:

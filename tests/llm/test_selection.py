@@ -1,3 +1,4 @@
+import hashlib
 import math
 import random
 
@@ -5,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linkrec.llm import chat, lm_scoring, mixing, neighbours, quality
+from linkrec.llm import chat, lm_scoring, mixing, neighbours, quality, queries
 
 DOCS = "doc_id long, text string, lang string, source string, size long"
 
@@ -60,6 +61,17 @@ def test_classifier_rejects_words_repeated_many_times(spark):
     assert sum(accepted[i] for i in range(300, 340)) <= 4
 
 
+def test_limits_are_exact_quantiles_of_each_language(spark):
+    r = random.Random(4)
+    rows = [(r.choice(["en", "en", "de", None]), r.uniform(0.5, 3)) for _ in range(2000)]
+    scored = spark.createDataFrame(rows, "lang string, _score double")
+    first = {x.lang: x._limit for x in quality.limits_by_language(scored.repartition(7)).collect()}
+    assert first == {x.lang: x._limit for x in quality.limits_by_language(scored).collect()}
+    for lang, limit in first.items():
+        own = sorted(s for name, s in rows if lang is None or name == lang)
+        assert 0 <= limit - own[math.ceil(0.99 * len(own)) - 1] <= 1 / quality.SCORE_STEPS
+
+
 def test_losses_differ_by_how_target_like_a_text_is(spark):
     texts = _sentences(3, "aeiourstln", 200) + _sentences(4, "bcdfghjkmp", 200)
     docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in enumerate(texts)] + [(900, None, "en", "s", 1)], DOCS)
@@ -98,6 +110,31 @@ def test_layouts_in_one_table_give_the_same_turns(spark):
     assert formatted[0] is not None and formatted[0] == formatted[1] == formatted[2] and formatted[3] is None
 
 
+def test_the_largest_complete_layout_is_used(spark):
+    kinds = "prompt string, response string, input string, instruction string, output string"
+    rows = [("hi", "yo", "extra", None, None), ("hi", None, "more", "ask", "yo"), (None, "yo", "extra", None, "yo")]
+    chats = chat.format_chats(spark.createDataFrame(rows, kinds)).select(chat.read_turns("formatted").alias("t")).collect()
+    assert [x.t and [tuple(t) for t in x.t] for x in chats] == [
+        [("user", "hi"), ("assistant", "yo")],
+        [("user", "ask\n\nmore"), ("assistant", "yo")],
+        None,
+    ]
+
+
+def test_chat_digests_equal_plain_hashes(spark):
+    # Made-up chat turns, out of order, one with a control string.
+    rows = [(1, 2, "user", "b é"), (1, 1, "assistant", "a </s>"), (1, 3, "assistant", None), (2, 1, "user", None), (1, 4, "assistant", "z")]
+    got = queries.chat_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    for row in got:
+        said = [(r, t or "") for c, _, r, t in sorted(rows, key=lambda x: x[:2]) if c == row.conv_id]
+        learned = "".join(t for r, t in said if r == "assistant")
+        every = "".join(f"{r}\n{t}\n" for r, t in said)
+        assert (row.n_turns, row.loss_chars) == (len(said), len(learned)) and row.formatted_chars > len(learned)
+        assert row.turns_sha256 == hashlib.sha256(every.encode()).hexdigest()
+        assert row.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
+    assert len(got) == 2
+
+
 def test_neighbours_reach_their_recall_and_order_ties(spark):
     r = np.random.default_rng(10)
     vectors = r.normal(size=(3000, 16))
@@ -118,3 +155,20 @@ def test_neighbours_reach_their_recall_and_order_ties(spark):
     assert answers[100] == list(range(101, 111))
     few = neighbours.nearest(table.where("vec_id < 5"), table.where("vec_id = 0"), k=10)
     assert few.count() == 4 and neighbours.nearest(table.limit(0), table).count() == 0
+
+
+def test_vectors_of_every_length_are_searched(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CHUNK_QUERIES", 7)  # several blocks of queries
+    monkeypatch.setattr(neighbours, "CHUNK_VECTORS", 60)
+    r = np.random.default_rng(11)
+    vectors = {i: r.normal(size=(8, 3, 5)[i % 7 % 3]) for i in range(700)}
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, table.where("vec_id % 20 = 0 or vec_id = 1"), k=5, recall=1.0).collect()
+    assert len(found) == 5 * 36 and {x.query_id for x in found} == {1, *range(0, 700, 20)}
+    hits = 0
+    for row in found:
+        own = vectors[row.query_id]
+        scores = sorted(((-float(v @ own), i) for i, v in vectors.items() if len(v) == len(own) and i != row.query_id))
+        assert row.score == pytest.approx(float(vectors[row.vec_id] @ own))
+        hits += row.vec_id in {i for _, i in scores[:5]}
+    assert hits >= 0.95 * len(found)

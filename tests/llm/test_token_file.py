@@ -102,6 +102,13 @@ def test_packing_is_gapless_and_tight(spark):
     assert len(sequences) <= -(-sum(s or 0 for s in sizes) // 1024) * 1.02 + 1
 
 
+def test_packing_again_replaces_the_places(spark):
+    items = spark.createDataFrame([(1, 600, -1, "x"), (2, 500, -1, None)], "id long, length long, sequence_id long, offset string")
+    again = packing.pack(packing.pack(items))
+    assert again.columns == ["id", "length", "sequence_id", "offset"]
+    assert sorted((r["id"], r["offset"]) for r in again.collect()) == [(1, 0), (2, 0)]
+
+
 def test_sweeps_choose_the_smallest_gap_that_fits():
     plan = packing.sweep_plan({7: 1, 6: 1, 3: 1, 4: 1}, 10)
     placed = {length: (sequence, offset) for length, _, sequence, _, offset in plan}
