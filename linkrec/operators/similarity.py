@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrec.operators.scoring import exact_scores, factor_matrix, best_of
+from linkrec.operators.scoring import best_of, exact_scores, factor_matrix
 from linkrec.session import ship_package, written
 
 # Vectors compared in one task on either side.
