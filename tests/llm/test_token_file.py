@@ -29,7 +29,7 @@ def whole(tokenizer_file):
 
 def test_pieces_give_the_ids_of_whole_texts(tokenizer_file, whole):
     letters = random.Random(1)
-    texts = TEXTS + ["".join(letters.choice(" \n\t'aB1.é ") for _ in range(60)) for _ in range(400)]
+    texts = TEXTS + ["a\0b c\0 d", " ", "a   b", "a \n  b  "] + ["".join(letters.choice(" \n\t'aB1.é ") for _ in range(60)) for _ in range(400)]
     encoder = TextEncoder(tokenizer_file)
     assert encoder.by_word
     for text, ids in zip(texts, encoder.encode(texts)):
