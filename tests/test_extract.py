@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 
 from linkrec.operators import extract
@@ -147,3 +148,12 @@ def test_deeply_nested_pages_are_read(spark):
     comments = {r.comment_id: r for r in extract.extract_comments(pages, "quarantine")[0].collect()}
     assert comments[9001].content == "Nice find" and comments[9001].raw_content.count("<div>") == 5000
     assert sorted(r.post_id for r in extract.extract_posts(pages, "quarantine")[0].collect()) == [101, 103]
+
+
+def test_a_task_passes_on_a_few_pages_at_a_time():
+    count = 3 * extract.PAGES_AT_ONCE
+    columns = {"url": [f"p{i}" for i in range(count)], "fetch_seq": range(count), "post_id": range(count), "is_on_main": [True] * count}
+    for run, body in ((extract._comment_pass, POST_PAGE), (extract._listing_pass, LISTING)):
+        batch = pa.RecordBatch.from_pydict({**columns, "body": [body] * count})
+        pages = [out["url"].unique().to_pylist() for out in run(extract.SELECTORS)(iter([batch]))]
+        assert max(map(len, pages)) <= extract.PAGES_AT_ONCE and sum(pages, []) == columns["url"]
