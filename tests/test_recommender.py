@@ -1,6 +1,8 @@
 import os
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +49,26 @@ def test_top_k_ties_agree_for_any_blocks(spark):
         assert got == [i for _, i in scores]
 
 
+def test_best_of_a_large_block_without_all_exact_scores():
+    rng = np.random.default_rng(5)
+    user_matrix, item_matrix = (rng.normal(size=(n, 90)).astype(np.float32).astype(np.float64) for n in (256, 8192))
+    item_matrix[4000:4100] = item_matrix[7]  # repeated vectors tie
+    ids = rng.permutation(8192)
+    start = time.process_time()
+    scores = scoring.exact_scores(user_matrix, item_matrix)
+    row, item = scoring.best_of(scores, ids, 10)
+    plain = time.process_time() - start
+    users, items = (
+        pa.table({"id": pa.array(i), "features": pa.array(m.tolist(), pa.list_(pa.float64()))})
+        for i, m in ((np.arange(256), user_matrix), (ids, item_matrix))
+    )
+    scoring._best_in_block(users.slice(0, 1), items, 10)
+    start = time.process_time()
+    found = scoring._best_in_block(users, items, 10)
+    assert time.process_time() - start < plain / 2
+    assert found["post_id"].to_pylist() == ids[item].tolist() and found["score"].to_pylist() == scores[row, item].tolist()
+
+
 def test_unknown_names_fail(spark):
     votes = spark.createDataFrame([(1, "ann", True, None)], "post_id bigint, username string, is_up boolean, voted_at timestamp_ntz")
     users = spark.createDataFrame([("Ann", 0)], "username string, user_id int")
