@@ -92,6 +92,20 @@ def test_best_trial(spark, mses, full, early):
         assert (got[0]["rank"] if got else None) == want
 
 
+def test_a_fit_uses_every_core(spark, monkeypatch):
+    asked = []
+
+    class Fitted:
+        def fit(self, ratings):
+            return None
+
+    monkeypatch.setattr(rec, "_als", lambda rank, iterations, implicit, blocks: asked.append(blocks) or Fitted())
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 5)
+    rec.train_explicit(spark.range(1))
+    rec.train_implicit(spark.range(1), blocks=3)
+    assert asked == [5, 3]
+
+
 @pytest.mark.parametrize("blocks", [3, 8])
 def test_explicit_fit_solves_normal_equations(spark, data_root, blocks):
     votes = scan_votes(read_table(spark, os.path.join(data_root, "sf0.001"), "vote_log"))
