@@ -69,6 +69,18 @@ def test_best_of_a_large_block_without_all_exact_scores():
     assert found["post_id"].to_pylist() == ids[item].tolist() and found["score"].to_pylist() == scores[row, item].tolist()
 
 
+def test_error_in_blocks_is_that_of_the_residuals(spark):
+    rng = np.random.default_rng(4)
+    users, items = (spark.createDataFrame([(i, rng.normal(size=5).tolist()) for i in range(n)], FACTORS) for n in (30, 20))
+    pairs = [(u, p, float(rng.choice([1, -3]))) for u in range(33) for p in range(22) if rng.random() < 0.4]  # some ids are unknown
+    ratings = spark.createDataFrame(pairs, "user_id int, post_id int, rating double")
+    want = scoring.mean_squared_error(scoring.residuals(ratings, users, items)).first()
+    for block in (7, 100):
+        got = scoring.error_in_blocks(ratings, users, items, block).first()
+        assert got["n_scored"] == want["n_scored"] and got["mse"] == pytest.approx(want["mse"], rel=1e-12)
+    assert tuple(scoring.error_in_blocks(ratings.where("user_id > 30"), users, items).first()) == (0, None)
+
+
 def test_unknown_names_fail(spark):
     votes = spark.createDataFrame([(1, "ann", True, None)], "post_id bigint, username string, is_up boolean, voted_at timestamp_ntz")
     users = spark.createDataFrame([("Ann", 0)], "username string, user_id int")
