@@ -54,3 +54,16 @@ def test_store_replay_and_compaction(spark, workdir):
     table.compact()
     assert table.rows().count() == 2
     assert sorted(table.scan().collect()) == expected
+
+
+def test_first_merge_is_written_once(spark, workdir, monkeypatch):
+    copies = []
+    write_aside = KeyedTable._write_aside
+    monkeypatch.setattr(KeyedTable, "_write_aside", lambda self, rows, path: copies.append(path) or write_aside(self, rows, path))
+    table = KeyedTable(spark, workdir + "/votes", "votes")
+    batch = _votes(spark, [(1, "ann", True, T12, 1), (1, "ann", False, T11, 2), (5 << 20, "bob", True, T12, 1)])
+    table.merge(batch, "first")
+    assert not copies and sorted(table.scan().collect()) == sorted(tables.scan_votes(batch).collect())
+    spark.sql(f"ALTER TABLE {table.name} DROP PARTITION (post_range = 0)")  # as if the merge had stopped half-way
+    table.merge(batch, "first")
+    assert len(copies) == 1 and sorted(table.scan().collect()) == sorted(tables.scan_votes(batch).collect())
