@@ -112,10 +112,11 @@ def test_a_fit_uses_every_core(spark, monkeypatch):
             return None
 
     monkeypatch.setattr(rec, "_als", lambda rank, iterations, implicit, blocks: asked.append(blocks) or Fitted())
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 5)
-    rec.train_explicit(spark.range(1))
+    for cores in (2, 12):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rec.train_explicit(spark.range(1))
     rec.train_implicit(spark.range(1), blocks=3)
-    assert asked == [5, 3]
+    assert asked == [rec.MIN_BLOCKS, 12, 3]
 
 
 @pytest.mark.parametrize("blocks", [3, 8])
