@@ -6,6 +6,8 @@ import pyarrow as pa
 import pytest
 
 from linkrec.operators import extract
+from linkrec.plans import pages as jobs
+from linkrec.session import BATCH_CONF, PAGES_PER_BATCH
 
 LISTING = """<ul id="itemsStream">
   <li class="iC"><div class="article dC" data-id="101">
@@ -157,3 +159,22 @@ def test_a_task_passes_on_a_few_pages_at_a_time():
         batch = pa.RecordBatch.from_pydict({**columns, "body": [body] * count})
         pages = [out["url"].unique().to_pylist() for out in run(extract.SELECTORS)(iter([batch]))]
         assert max(map(len, pages)) <= extract.PAGES_AT_ONCE and sum(pages, []) == columns["url"]
+
+
+def test_workers_get_few_pages_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "_pages", lambda spark, _: _pages(spark, [("comments", f"p{i}", i, None, None, POST_PAGE, i) for i in range(900)]).coalesce(1))
+    monkeypatch.setattr(extract, "_comment_pass", lambda sel, real=extract._comment_pass: _small_batches(real(sel), PAGES_PER_BATCH))
+    before = spark.conf.get(BATCH_CONF)
+    cleaned = jobs.clean_comments(spark, "")
+    assert cleaned.select("post_id").distinct().count() == 900
+    assert spark.conf.get(BATCH_CONF) == before
+
+
+def _small_batches(read, limit):
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows > limit:
+                raise ValueError(f"{batch.num_rows} pages at once")
+            yield from read(iter([batch]))
+
+    return run
