@@ -67,3 +67,12 @@ def test_first_merge_is_written_once(spark, workdir, monkeypatch):
     spark.sql(f"ALTER TABLE {table.name} DROP PARTITION (post_range = 0)")  # as if the merge had stopped half-way
     table.merge(batch, "first")
     assert len(copies) == 1 and sorted(table.scan().collect()) == sorted(tables.scan_votes(batch).collect())
+
+
+def test_a_merge_carries_old_writes_of_changed_rows_only(spark):
+    stored = _votes(spark, [(1, "ann", True, T11, 1), (1, "bob", True, T11, 1)])
+    writes = _votes(spark, [(1, "ann", False, T11, 2), (1, "bob", True, T11, 2)])
+    merged = tables.merged_with_history(stored, writes, "votes", history=True)
+    assert merged.columns == [*schemas.VOTE_LOG.fieldNames(), "before", "is_change"]
+    found = {r.username: (r.is_up, r.fetch_seq, r.is_change, r.before and r.before.is_up) for r in merged.collect()}
+    assert found == {"ann": (False, 2, True, True), "bob": (True, 2, False, None)}
