@@ -1,6 +1,7 @@
 """Update rounds against plain comparisons of the tables before and after them."""
 
 import os
+import threading
 
 import numpy as np
 import pytest
@@ -69,6 +70,19 @@ def test_arrival_order_does_not_change_any_row(spark, data_root):
     assert all(other == found[0] for other in found[1:])
 
 
+def test_orders_run_side_by_side_from_the_same_rows(spark, data_root, monkeypatch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    together = threading.Barrier(4)
+    monkeypatch.setattr(ingest, "run_round_in_parts", lambda *args, **options: together.wait(timeout=120))
+    stores = rounds.round_stores(spark, data_dir, read_table(spark, data_dir, "round_pages"))
+    start = rounds.seeded_store(spark, data_dir, KEYS, "start")
+    for kind in KEYS:
+        want = sorted(start.table(kind).rows().collect(), key=str)
+        assert want and all(sorted(store.table(kind).rows().collect(), key=str) == want for store in stores.values())
+    with pytest.raises(ValueError, match="already has rows"):
+        start.copy_from(stores["one_batch"])
+
+
 def test_a_stopped_merge_is_finished_from_its_copy(spark, workdir, monkeypatch):
     table = KeyedTable(spark, os.path.join(workdir, "votes"), "votes", changes=os.path.join(workdir, "changes"))
     first = [(p, "ann", True, None, 1) for p in (1, 2, 5_000_000)]
