@@ -1,4 +1,5 @@
 import os
+import threading
 import time
 
 import numpy as np
@@ -119,6 +120,34 @@ def test_a_fit_uses_every_core(spark, monkeypatch):
     assert asked == [rec.MIN_BLOCKS, 12, 3]
 
 
+def test_fits_of_a_rank_search_run_side_by_side(spark, monkeypatch):
+    ratings = spark.createDataFrame([(u, p, 1.0) for u in range(6) for p in range(5)], "user_id int, post_id int, rating double")
+    fit, met = rec.fit, threading.Barrier(2)
+
+    def fit_in_company(*args):
+        met.wait(timeout=60)  # breaks unless another fit starts meanwhile
+        return fit(*args)
+
+    monkeypatch.setattr(rec, "fit", fit_in_company)
+    trials, best = rec.search_rank(ratings, iterations=1, ranks=(2, 3), blocks=2)
+    assert [(t.trial, t.rank) for t in trials] == [(1, 2), (2, 3)]
+    assert best.mse == min(t.mse for t in trials)
+    rec.release(best.model)
+
+
+def test_early_stop_fits_no_further_rank(spark, monkeypatch):
+    ratings = spark.createDataFrame([(0, 0, 1.0)], "user_id int, post_id int, rating double")
+    errors = {2: 0.5, 3: 0.4, 4: 0.4, 5: 0.1}
+    fitted = []
+    monkeypatch.setattr(rec, "fit", lambda ratings, rank, *options: fitted.append(rank) or rank)
+    monkeypatch.setattr(rec, "training_error", lambda rank, judged: spark.createDataFrame([(errors[rank],)], "mse double"))
+    monkeypatch.setattr(rec, "release", lambda model: None)
+    trials, best = rec.search_rank(ratings, ranks=(2, 3, 4, 5), early_stop=True)
+    assert fitted == [2, 3, 4] and len(trials) == 3 and best.rank == 3
+    trials, best = rec.search_rank(ratings, ranks=(2, 3, 4, 5))
+    assert [t.rank for t in trials] == [2, 3, 4, 5] and best.rank == 5
+
+
 @pytest.mark.parametrize("blocks", [3, 8])
 def test_explicit_fit_solves_normal_equations(spark, data_root, blocks):
     votes = scan_votes(read_table(spark, os.path.join(data_root, "sf0.001"), "vote_log"))
