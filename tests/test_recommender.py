@@ -70,6 +70,31 @@ def test_best_of_a_large_block_without_all_exact_scores():
     assert found["post_id"].to_pylist() == ids[item].tolist() and found["score"].to_pylist() == scores[row, item].tolist()
 
 
+@pytest.mark.parametrize("size", [1e-150, 1e-30, 1.0, 1e30, 1e150])
+def test_best_of_a_block_whatever_the_size_of_its_vectors(size):
+    rng = np.random.default_rng(6)
+    user_matrix, item_matrix = rng.normal(size=(40, 7)) * size, rng.normal(size=(900, 7))
+    item_matrix[100:130] = item_matrix[7] + rng.normal(size=(30, 7)) * 1e-12  # told apart in double precision only
+    user_matrix[3] = item_matrix[5] = 0
+    user_matrix[4] = item_matrix[7] * 9 * size
+    scores = scoring.exact_scores(user_matrix, item_matrix)
+    row, item = scoring.best_of(scores, np.arange(900), 10)
+    users, items = (
+        pa.table({"id": pa.array(np.arange(len(m))), "features": pa.array(m.tolist(), pa.list_(pa.float64()))}) for m in (user_matrix, item_matrix)
+    )
+    found = scoring._best_in_block(users, items, 10)
+    assert found["user_id"].to_pylist() == row.tolist() and found["post_id"].to_pylist() == item.tolist()
+    assert found["score"].to_pylist() == scores[row, item].tolist()
+
+
+def test_all_scores_of_a_block_are_rough_ones(monkeypatch):
+    seen = []
+    monkeypatch.setattr(scoring, "_hide_known", lambda scores, known, item_ids: seen.append(scores.dtype))
+    vectors = pa.table({"id": pa.array([1, 2]), "features": pa.array([[1.0, 2.0], [3.0, 4.0]]), "known": pa.array([[], []], pa.list_(pa.int64()))})
+    found = scoring._best_in_block(vectors, vectors, 1)
+    assert seen == [np.float32] and found["score"].to_pylist() == [11.0, 25.0]
+
+
 def test_error_in_blocks_is_that_of_the_residuals(spark):
     rng = np.random.default_rng(4)
     users, items = (spark.createDataFrame([(i, rng.normal(size=5).tolist()) for i in range(n)], FACTORS) for n in (30, 20))
